@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickloom.config import BAR_KEYS, DEFAULT_BAR_WIDTH, MEASURE_COLS, PRICE_COLS, RUN_COL
 from tickloom.functions.time import bar_interval, bar_start, bar_width_seconds
+from tickloom.operators.ticks import CLEAN_TICKS_SQL
 
 BAR_COLUMNS: tuple[str, ...] = (*BAR_KEYS[:1], "datetime", *BAR_KEYS[1:], *MEASURE_COLS)
 
@@ -218,3 +219,80 @@ def ohlcv_bars(
 def stage_projection(bars: DataFrame) -> DataFrame:
     """Stage layout: datetime, commodity_id, expired_date, the five measures, then run_date."""
     return bars.select("datetime", "commodity_id", "expired_date", *MEASURE_COLS, RUN_COL)
+
+
+# DuckDB statements of what the bar operators return, over a view named tick_rows:
+# ordered first/last aggregates per bucket, then a generated grid left-joined to
+# the traded buckets and filled with last_value(... IGNORE NULLS).
+
+
+def _bucket_measures_sql(width: str) -> str:
+    return f"""
+SELECT run_date, datetime, commodity_id, expired_date,
+       first(price ORDER BY txn_dt, line_no) FILTER (WHERE price IS NOT NULL) AS open_price,
+       max(price) AS high_price,
+       min(price) AS low_price,
+       last(price ORDER BY txn_dt, line_no) FILTER (WHERE price IS NOT NULL) AS close_price,
+       CAST(sum(volume) AS BIGINT) AS volume,
+       CAST(count(*) AS BIGINT) AS ticks,
+       CAST(count(price) AS BIGINT) AS priced_ticks
+FROM (SELECT *, time_bucket(INTERVAL '{width}', txn_dt) AS datetime FROM ({CLEAN_TICKS_SQL}))
+GROUP BY run_date, datetime, commodity_id, expired_date
+"""
+
+
+def _dense_sql(width: str) -> str:
+    return f"""
+WITH sparse AS ({_bucket_measures_sql(width)}),
+spans AS (
+  SELECT run_date, commodity_id, expired_date, min(datetime) AS lo, max(datetime) AS hi
+  FROM sparse GROUP BY run_date, commodity_id, expired_date),
+grid AS (
+  SELECT run_date, commodity_id, expired_date,
+         unnest(generate_series(lo, hi, INTERVAL '{width}')) AS datetime
+  FROM spans)
+SELECT g.run_date, g.datetime, g.commodity_id, g.expired_date,
+       s.open_price, s.high_price, s.low_price, s.close_price,
+       CAST(coalesce(s.volume, 0) AS BIGINT) AS volume
+FROM grid g
+LEFT JOIN sparse s
+  ON s.run_date = g.run_date AND s.datetime = g.datetime
+ AND s.commodity_id = g.commodity_id AND s.expired_date = g.expired_date
+"""
+
+
+def _filled_sql(width: str) -> str:
+    return f"""
+SELECT run_date, datetime, commodity_id, expired_date,
+       last_value(open_price IGNORE NULLS) OVER w AS open_price,
+       last_value(high_price IGNORE NULLS) OVER w AS high_price,
+       last_value(low_price IGNORE NULLS) OVER w AS low_price,
+       last_value(close_price IGNORE NULLS) OVER w AS close_price,
+       volume
+FROM ({_dense_sql(width)})
+WINDOW w AS (PARTITION BY run_date, commodity_id, expired_date ORDER BY datetime
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+_KEY_SQL = "run_date, datetime, commodity_id, expired_date"
+
+BUCKET_MEASURES_SQL = _bucket_measures_sql("1 minute")
+BAR_OPEN_SQL = f"SELECT {_KEY_SQL}, open_price FROM ({BUCKET_MEASURES_SQL})"
+BAR_HIGH_SQL = f"SELECT {_KEY_SQL}, high_price FROM ({BUCKET_MEASURES_SQL})"
+BAR_LOW_SQL = f"SELECT {_KEY_SQL}, low_price FROM ({BUCKET_MEASURES_SQL})"
+BAR_CLOSE_SQL = f"SELECT {_KEY_SQL}, close_price FROM ({BUCKET_MEASURES_SQL})"
+BAR_VOLUME_SQL = f"SELECT {_KEY_SQL}, volume FROM ({BUCKET_MEASURES_SQL})"
+ALIGN_MEASURES_SQL = (
+    f"SELECT {_KEY_SQL}, open_price, high_price, low_price, close_price, volume FROM ({BUCKET_MEASURES_SQL})"
+)
+TIME_BUCKET_SQL = f"SELECT {_KEY_SQL}, ticks, priced_ticks FROM ({BUCKET_MEASURES_SQL})"
+DENSIFY_SQL = _dense_sql("1 minute")
+OHLCV_BARS_SQL = _filled_sql("1 minute")
+FORWARD_FILL_SQL = OHLCV_BARS_SQL
+OHLCV_BARS_5MIN_SQL = _filled_sql("5 minutes")
+OHLCV_BARS_60MIN_SQL = _filled_sql("1 hour")
+STAGE_PROJECTION_SQL = f"""
+SELECT datetime, commodity_id, expired_date, open_price, high_price, low_price, close_price, volume, run_date
+FROM ({OHLCV_BARS_SQL})
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.config import MAIN_KEY, MEASURE_COLS, MONTHLY_CODE_LENGTH, RUN_COL
-from tickloom.operators.bars import ohlcv_bars
+from tickloom.operators.bars import OHLCV_BARS_SQL, ohlcv_bars
 
 MINUTE_PRODUCT: tuple[str, ...] = (RUN_COL, "datetime", "commodity_id")
 
@@ -91,3 +91,64 @@ def front_month_rolls(bars: DataFrame) -> DataFrame:
     return with_prev.where(
         F.col("from_expiry").isNotNull() & (F.col("from_expiry") != F.col("expired_date"))
     ).select(RUN_COL, "commodity_id", "datetime", "from_expiry", F.col("expired_date").alias("to_expiry"))
+
+
+# DuckDB statements of what the front-month operators return, over a view named
+# bar_stage (and tick_rows for the bars built from ticks): the smallest monthly
+# expiry per minute and product, then a join back to fetch its bar.
+
+MONTHLY_ONLY_SQL = """
+SELECT run_date, datetime, commodity_id, expired_date,
+       open_price, high_price, low_price, close_price, volume
+FROM bar_stage WHERE length(expired_date) = 6
+"""
+
+NEAREST_EXPIRY_SQL = """
+SELECT run_date, datetime, commodity_id, min(expired_date) AS expired_date
+FROM bar_stage WHERE length(expired_date) = 6
+GROUP BY run_date, datetime, commodity_id
+"""
+
+FRONT_MONTH_JOIN_SQL = f"""
+SELECT n.run_date, n.datetime, n.commodity_id, n.expired_date,
+       s.open_price, s.high_price, s.low_price, s.close_price, s.volume
+FROM ({NEAREST_EXPIRY_SQL}) n
+LEFT JOIN bar_stage s
+  ON s.run_date = n.run_date AND s.datetime = n.datetime
+ AND s.commodity_id = n.commodity_id AND s.expired_date = n.expired_date
+"""
+
+MAIN_PROJECTION_SQL = f"""
+SELECT datetime, commodity_id, open_price, high_price, low_price, close_price, volume, run_date
+FROM ({FRONT_MONTH_JOIN_SQL})
+"""
+
+FRONT_MONTH_SERIES_SQL = f"""
+SELECT DISTINCT run_date, datetime, commodity_id, open_price, high_price, low_price, close_price, volume
+FROM ({FRONT_MONTH_JOIN_SQL})
+"""
+
+FRONT_MONTH_ROLLS_SQL = f"""
+SELECT run_date, commodity_id, datetime, from_expiry, expired_date AS to_expiry FROM (
+  SELECT *, lag(expired_date) OVER (PARTITION BY run_date, commodity_id ORDER BY datetime) AS from_expiry
+  FROM ({NEAREST_EXPIRY_SQL}))
+WHERE from_expiry IS NOT NULL AND from_expiry <> expired_date
+"""
+
+
+def front_month_of_bars_sql(bars_sql: str) -> str:
+    return f"""
+WITH bars AS ({bars_sql}),
+nearest AS (
+  SELECT run_date, datetime, commodity_id, min(expired_date) AS expired_date
+  FROM bars WHERE length(expired_date) = 6
+  GROUP BY run_date, datetime, commodity_id)
+SELECT b.run_date, b.datetime, b.commodity_id, b.expired_date,
+       b.open_price, b.high_price, b.low_price, b.close_price, b.volume
+FROM nearest n JOIN bars b
+  ON b.run_date = n.run_date AND b.datetime = n.datetime
+ AND b.commodity_id = n.commodity_id AND b.expired_date = n.expired_date
+"""
+
+
+FRONT_MONTH_BARS_SQL = front_month_of_bars_sql(OHLCV_BARS_SQL)

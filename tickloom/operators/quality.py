@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tickloom.config import BAR_KEYS, CONTRACT_KEYS, MAIN_KEY, MEASURE_COLS, PRICE_COLS, RAW_TICK_FIELDS, RUN_COL
 from tickloom.functions.time import bar_interval, bar_start, bar_width_seconds
-from tickloom.operators.contracts import front_month_series
+from tickloom.operators.bars import BUCKET_MEASURES_SQL, OHLCV_BARS_SQL
+from tickloom.operators.contracts import FRONT_MONTH_SERIES_SQL, front_month_series
 from tickloom.operators.ordering import running_max_before
-from tickloom.operators.ticks import parse_tick_lines
+from tickloom.operators.ticks import CLEAN_TICKS_SQL, PARSED_TICK_LINES_SQL, parse_tick_lines
 
 
 def repeated_ticks(lines: DataFrame) -> DataFrame:
@@ -202,3 +203,137 @@ def main_key_conflicts(stage: DataFrame, main: DataFrame) -> DataFrame:
         F.when(~F.col("stored"), F.col("_first_run")).alias("winner_run_date"),
         (F.col("_versions") > 1).alias("differs"),
     )
+
+
+# DuckDB statements of what the checks return, over views named like the tables.
+
+
+_RAW_FIELDS_SQL = "txn_date, commodity_id, expired_date, txn_time, price, volume, near_price, far_price, call_auction"
+
+REPEATED_TICKS_SQL = f"""
+SELECT source_file, min(line_no) AS first_line_no, CAST(count(*) AS BIGINT) AS copies
+FROM tick_rows GROUP BY source_file, {_RAW_FIELDS_SQL} HAVING count(*) >= 2
+"""
+
+FILE_QUALITY_SUMMARY_SQL = f"""
+WITH p AS (
+  SELECT *, (has_time AND coalesce(commodity_id, '') <> '' AND coalesce(expired_date, '') <> '') AS kept
+  FROM ({PARSED_TICK_LINES_SQL})),
+k AS (
+  SELECT source_file, line_no, txn_dt, price, commodity_id, expired_date,
+         max(txn_dt) OVER (PARTITION BY source_file ORDER BY line_no
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM p WHERE kept),
+lines AS (SELECT source_file, count(*) AS lines FROM tick_rows GROUP BY source_file),
+kept AS (
+  SELECT source_file, count(*) AS kept, count(*) FILTER (WHERE price IS NULL) AS missing_price,
+         count(*) FILTER (WHERE txn_dt < prior_max) AS out_of_order,
+         count(DISTINCT (commodity_id, expired_date)) AS contracts
+  FROM k GROUP BY source_file),
+rep AS (
+  SELECT source_file, sum(n - 1) AS repeated
+  FROM (SELECT source_file, count(*) AS n FROM tick_rows GROUP BY source_file, {_RAW_FIELDS_SQL})
+  GROUP BY source_file)
+SELECT l.source_file, CAST(l.lines AS BIGINT) AS lines,
+       CAST(coalesce(k.kept, 0) AS BIGINT) AS kept,
+       CAST(l.lines - coalesce(k.kept, 0) AS BIGINT) AS dropped,
+       CAST(coalesce(k.missing_price, 0) AS BIGINT) AS missing_price,
+       CAST(coalesce(r.repeated, 0) AS BIGINT) AS repeated,
+       CAST(coalesce(k.out_of_order, 0) AS BIGINT) AS out_of_order,
+       CAST(coalesce(k.contracts, 0) AS BIGINT) AS contracts
+FROM lines l LEFT JOIN kept k USING (source_file) LEFT JOIN rep r USING (source_file)
+"""
+
+LATE_TICKS_SQL = f"""
+WITH t AS ({CLEAN_TICKS_SQL}),
+last_per_run AS (
+  SELECT run_date, commodity_id, expired_date, max(txn_dt) AS last_dt
+  FROM t GROUP BY run_date, commodity_id, expired_date)
+SELECT * FROM (
+  SELECT t.source_file, t.line_no, t.run_date, t.commodity_id, t.expired_date, t.txn_dt,
+         (SELECT max(l.last_dt) FROM last_per_run l
+          WHERE l.commodity_id = t.commodity_id AND l.expired_date = t.expired_date
+            AND l.run_date < t.run_date) AS prior_last_dt
+  FROM t)
+WHERE prior_last_dt IS NOT NULL AND txn_dt <= prior_last_dt
+"""
+
+CONTRACT_SPANS_SQL = f"""
+SELECT run_date, commodity_id, expired_date,
+       min(datetime) AS first_minute, max(datetime) AS last_minute,
+       CAST(date_diff('minute', min(datetime), max(datetime)) + 1 AS BIGINT) AS minutes,
+       CAST(count(*) AS BIGINT) AS traded_minutes,
+       CAST(sum(ticks) AS BIGINT) AS ticks,
+       CAST(sum(volume) AS BIGINT) AS volume
+FROM ({BUCKET_MEASURES_SQL})
+GROUP BY run_date, commodity_id, expired_date
+"""
+
+VOLUME_RECONCILIATION_SQL = f"""
+WITH tv AS (SELECT run_date, commodity_id, expired_date, sum(volume) AS v
+            FROM ({CLEAN_TICKS_SQL}) GROUP BY ALL),
+bv AS (SELECT run_date, commodity_id, expired_date, sum(volume) AS v
+       FROM ({OHLCV_BARS_SQL}) GROUP BY ALL)
+SELECT coalesce(tv.run_date, bv.run_date) AS run_date,
+       coalesce(tv.commodity_id, bv.commodity_id) AS commodity_id,
+       coalesce(tv.expired_date, bv.expired_date) AS expired_date,
+       CAST(coalesce(tv.v, 0) AS BIGINT) AS tick_volume,
+       CAST(coalesce(bv.v, 0) AS BIGINT) AS bar_volume,
+       coalesce(tv.v, 0) = coalesce(bv.v, 0) AS matches
+FROM tv FULL OUTER JOIN bv
+  ON tv.run_date = bv.run_date AND tv.commodity_id = bv.commodity_id AND tv.expired_date = bv.expired_date
+"""
+
+CHECK_BAR_INVARIANTS_SQL = """
+WITH s AS (SELECT DISTINCT run_date, datetime, commodity_id, expired_date,
+                  open_price, high_price, low_price, close_price, volume FROM bar_stage),
+p AS (
+  SELECT s.*, prev.datetime AS prev_dt,
+         prev.open_price AS p_open, prev.high_price AS p_high,
+         prev.low_price AS p_low, prev.close_price AS p_close,
+         (SELECT count(*) FROM s e WHERE e.run_date = s.run_date AND e.commodity_id = s.commodity_id
+            AND e.expired_date = s.expired_date AND e.datetime < s.datetime) AS earlier
+  FROM s LEFT JOIN s prev
+    ON prev.run_date = s.run_date AND prev.commodity_id = s.commodity_id
+   AND prev.expired_date = s.expired_date AND prev.datetime = s.datetime - INTERVAL 1 MINUTE),
+flags AS (
+  SELECT run_date, datetime, commodity_id, expired_date, 'partial_null' AS rule FROM p
+  WHERE (open_price IS NULL)::INT + (high_price IS NULL)::INT + (low_price IS NULL)::INT
+        + (close_price IS NULL)::INT BETWEEN 1 AND 3
+  UNION ALL
+  SELECT run_date, datetime, commodity_id, expired_date, 'range' FROM p
+  WHERE coalesce(low_price > high_price OR open_price < low_price OR open_price > high_price
+                 OR close_price < low_price OR close_price > high_price, false)
+  UNION ALL
+  SELECT run_date, datetime, commodity_id, expired_date, 'negative_volume' FROM p WHERE volume < 0
+  UNION ALL
+  SELECT run_date, datetime, commodity_id, expired_date, 'gap' FROM p WHERE prev_dt IS NULL AND earlier > 0
+  UNION ALL
+  SELECT run_date, datetime, commodity_id, expired_date, 'fill_mismatch' FROM p
+  WHERE volume = 0 AND prev_dt IS NOT NULL
+    AND NOT (open_price IS NOT DISTINCT FROM p_open AND high_price IS NOT DISTINCT FROM p_high
+             AND low_price IS NOT DISTINCT FROM p_low AND close_price IS NOT DISTINCT FROM p_close))
+SELECT * FROM flags
+"""
+
+MAIN_KEY_CONFLICTS_SQL = f"""
+WITH c AS ({FRONT_MONTH_SERIES_SQL}),
+keys AS (SELECT datetime, commodity_id, count(*) AS runs, min(run_date) AS first_run
+         FROM c GROUP BY datetime, commodity_id),
+versions AS (
+  SELECT datetime, commodity_id, count(DISTINCT (open_price, high_price, low_price, close_price, volume)) AS n
+  FROM (SELECT datetime, commodity_id, open_price, high_price, low_price, close_price, volume FROM c
+        UNION ALL
+        SELECT m.datetime, m.commodity_id, m.open_price, m.high_price, m.low_price, m.close_price, m.volume
+        FROM bar_main m WHERE EXISTS (SELECT 1 FROM keys k WHERE k.datetime = m.datetime
+                                      AND k.commodity_id = m.commodity_id))
+  GROUP BY datetime, commodity_id)
+SELECT k.datetime, k.commodity_id, CAST(k.runs AS BIGINT) AS runs,
+       EXISTS (SELECT 1 FROM bar_main m WHERE m.datetime = k.datetime AND m.commodity_id = k.commodity_id) AS stored,
+       CASE WHEN EXISTS (SELECT 1 FROM bar_main m WHERE m.datetime = k.datetime
+                         AND m.commodity_id = k.commodity_id) THEN NULL ELSE k.first_run END AS winner_run_date,
+       v.n > 1 AS differs
+FROM keys k JOIN versions v USING (datetime, commodity_id)
+WHERE k.runs >= 2
+   OR EXISTS (SELECT 1 FROM bar_main m WHERE m.datetime = k.datetime AND m.commodity_id = k.commodity_id)
+"""

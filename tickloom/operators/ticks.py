@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.config import RUN_COL
-from tickloom.functions.names import run_date_from_name
-from tickloom.functions.text import is_present, present_or_null, strip_white_space
+from tickloom.functions.names import member_name, run_date_from_name
+from tickloom.functions.text import MISSING_TOKENS, WHITE_SPACE, is_present, present_or_null, strip_white_space
 from tickloom.functions.time import parse_event_time
+from tickloom.operators.ordering import numbered_within
 
 # Problems a line can have, in the order in which the first one is reported.
 # The first three make a load fail; the last two only drop the line.
@@ -168,8 +169,6 @@ def lines_to_tick_rows(csv_rows: DataFrame) -> DataFrame:
 
     ``seq`` becomes ``line_no`` and ``source_file`` is the member name of the run.
     """
-    from tickloom.functions.names import member_name
-
     return csv_rows.select(
         member_name(F.col(RUN_COL)).alias("source_file"),
         F.col("seq").alias("line_no"),
@@ -185,8 +184,6 @@ def order_ticks(ticks: DataFrame) -> DataFrame:
     numbering is blocked by trade second (see ``ordering.numbered_within``), so
     even a contract with a large share of all ticks is ranked in parallel.
     """
-    from tickloom.operators.ordering import numbered_within
-
     numbered = numbered_within(
         ticks.select("source_file", "line_no", RUN_COL, "commodity_id", "expired_date", "txn_dt"),
         group_cols=[RUN_COL, "commodity_id", "expired_date"],
@@ -195,3 +192,76 @@ def order_ticks(ticks: DataFrame) -> DataFrame:
         out_col="tick_no",
     )
     return numbered.select("source_file", "line_no", RUN_COL, "commodity_id", "expired_date", "txn_dt", "tick_no")
+
+
+# DuckDB statements of what the tick operators return, over a view named tick_rows.
+# They restate the results a second way for tests; malformed-line failures are not modelled.
+
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+WHITE_SPACE_SQL = "(" + " || ".join(f"chr({ord(c)})" for c in WHITE_SPACE) + ")"
+
+
+def _present_sql(c: str) -> str:
+    return f"(CASE WHEN {c} = '' OR {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END)"
+
+
+PARSED_TICK_LINES_SQL = f"""
+SELECT source_file, line_no,
+       CAST(try_strptime(regexp_extract(source_file, 'Daily_([0-9_]+)[.]csv$', 1), '%Y_%m_%d') AS DATE) AS run_date,
+       CASE WHEN regexp_full_match(d, '[0-9]+') AND length(d) = 8
+             AND regexp_full_match(t, '[0-9]+') AND length(t) = 6
+            THEN try_strptime(d || ' ' || t, '%Y%m%d %H%M%S') END AS txn_dt,
+       (d IS NOT NULL AND t IS NOT NULL) AS has_time,
+       trim(c, {WHITE_SPACE_SQL}) AS commodity_id,
+       trim(e, {WHITE_SPACE_SQL}) AS expired_date,
+       CASE WHEN isnan(TRY_CAST(p AS DOUBLE)) THEN NULL ELSE TRY_CAST(p AS DOUBLE) END AS price,
+       (p IS NOT NULL AND TRY_CAST(p AS DOUBLE) IS NULL) AS bad_price,
+       CASE WHEN regexp_full_match(v, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim(v) AS BIGINT) END AS volume
+FROM (SELECT source_file, line_no,
+             {_present_sql('txn_date')} AS d, {_present_sql('txn_time')} AS t,
+             {_present_sql('commodity_id')} AS c, {_present_sql('expired_date')} AS e,
+             {_present_sql('price')} AS p, {_present_sql('volume')} AS v
+      FROM tick_rows)
+"""
+
+CLEAN_TICKS_SQL = f"""
+SELECT source_file, line_no, run_date, txn_dt, commodity_id, expired_date, price, volume
+FROM ({PARSED_TICK_LINES_SQL})
+WHERE has_time AND coalesce(commodity_id, '') <> '' AND coalesce(expired_date, '') <> ''
+"""
+
+VALIDATE_TICKS_SQL = f"""
+SELECT source_file, line_no, reason FROM (
+  SELECT source_file, line_no,
+         CASE WHEN volume IS NULL THEN 'bad_volume'
+              WHEN bad_price THEN 'bad_price'
+              WHEN has_time AND txn_dt IS NULL THEN 'bad_time'
+              WHEN NOT has_time THEN 'missing_time'
+              WHEN coalesce(commodity_id, '') = '' OR coalesce(expired_date, '') = '' THEN 'missing_code'
+         END AS reason
+  FROM ({PARSED_TICK_LINES_SQL}))
+WHERE reason IS NOT NULL
+"""
+
+EVENT_TIME_SQL = f"SELECT source_file, line_no, txn_dt FROM ({PARSED_TICK_LINES_SQL})"
+
+TRIM_KEYS_SQL = f"""
+SELECT source_file, line_no,
+       trim(commodity_id, {WHITE_SPACE_SQL}) AS commodity_id,
+       trim(expired_date, {WHITE_SPACE_SQL}) AS expired_date
+FROM tick_rows
+"""
+
+CAST_MEASURES_SQL = f"SELECT source_file, line_no, price, volume FROM ({PARSED_TICK_LINES_SQL})"
+
+DROP_UNKEYED_SQL = f"""
+SELECT source_file, line_no FROM ({PARSED_TICK_LINES_SQL})
+WHERE has_time AND coalesce(commodity_id, '') <> '' AND coalesce(expired_date, '') <> ''
+"""
+
+ORDER_TICKS_SQL = f"""
+SELECT source_file, line_no, run_date, commodity_id, expired_date, txn_dt,
+       row_number() OVER (PARTITION BY run_date, commodity_id, expired_date
+                          ORDER BY txn_dt, line_no, source_file) AS tick_no
+FROM ({CLEAN_TICKS_SQL})
+"""

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from tickloom.config import RUN_COL
 from tickloom.functions.names import run_date_from_name
-from tickloom.operators.bars import ohlcv_bars
-from tickloom.operators.contracts import front_month_series
+from tickloom.operators.bars import OHLCV_BARS_SQL, ohlcv_bars
+from tickloom.operators.contracts import front_month_of_bars_sql, front_month_series
 from tickloom.operators.ticks import clean_ticks
 from tickloom.schemas import STAGE
-from tickloom.sources.tables import STAGE_COLUMNS, LoadLedger, MainTable, insert_if_absent
+from tickloom.sources.tables import STAGE_COLUMNS, LoadLedger, MainTable, insert_if_absent, main_after_insert_sql
 
 
 def _file_names(dates: list[date]) -> list[str]:
@@ -76,3 +76,16 @@ def range_backfill(
         if ledger is not None:
             ledger.record(spark.createDataFrame([(d,) for d in batch], f"{RUN_COL} date"))
     return main.read(spark)
+
+
+def _range_backfill_sql() -> str:
+    front_month = front_month_of_bars_sql(OHLCV_BARS_SQL)
+    return main_after_insert_sql(
+        "SELECT run_date, datetime, commodity_id, open_price, high_price, low_price, close_price, volume "
+        f"FROM ({front_month})"
+    )
+
+
+# DuckDB statement of the main table after loading every file of tick_rows, with
+# bar_main as the rows already stored.
+RANGE_BACKFILL_SQL = _range_backfill_sql()

@@ -82,3 +82,11 @@ def bar_file_summary(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     return df.groupBy(RUN_COL, "file_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("data_lines"), F.sum("volume").cast("bigint").alias("volume")
     )
+
+
+# DuckDB statement of the per-file summary of bar files written from bar_stage.
+BAR_FILE_SUMMARY_SQL = """
+SELECT run_date, 'futures_1min_' || strftime(run_date, '%Y_%m_%d') || '.csv' AS file_name,
+       CAST(count(*) AS BIGINT) AS data_lines, CAST(sum(volume) AS BIGINT) AS volume
+FROM bar_stage GROUP BY run_date
+"""

@@ -48,3 +48,24 @@ def missing_archives(runs: DataFrame, archives: DataFrame, tz: str = "UTC") -> D
     manifest = run_manifest(runs, tz)
     landed = archives.select(archive_file_name("path").alias("archive_name"))
     return manifest.join(landed, "archive_name", "left_anti").select(RUN_COL, "archive_name", "runs")
+
+
+# DuckDB statements of what the run operators return (zone UTC), over views named
+# job_runs and tick_archives.
+
+LOCAL_RUN_TIMES_SQL = "SELECT run_id, timezone('UTC', logical_ts) AS local_ts FROM job_runs"
+
+RUN_MANIFEST_SQL = """
+SELECT run_date,
+       'Daily_' || strftime(run_date, '%Y_%m_%d') || '.zip' AS archive_name,
+       'Daily_' || strftime(run_date, '%Y_%m_%d') || '.csv' AS member_name,
+       'futures_1min_' || strftime(run_date, '%Y_%m_%d') || '.csv' AS output_name,
+       CAST(count(*) AS BIGINT) AS runs
+FROM (SELECT CAST(timezone('UTC', logical_ts) AS DATE) AS run_date FROM job_runs)
+GROUP BY run_date
+"""
+
+MISSING_ARCHIVES_SQL = f"""
+SELECT run_date, archive_name, runs FROM ({RUN_MANIFEST_SQL}) m
+WHERE NOT EXISTS (SELECT 1 FROM tick_archives a WHERE ends_with(a.path, m.archive_name))
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.config import MAIN_KEY, MEASURE_COLS, RUN_COL
+from tickloom.operators.contracts import FRONT_MONTH_SERIES_SQL
 from tickloom.schemas import MAIN, STAGE
 from tickloom.sources import fs
 
@@ -139,3 +140,41 @@ class LoadLedger:
         runs.select(RUN_COL).distinct().withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(
             self.path
         )
+
+
+# DuckDB statements of what the main-table operators return over the staged bars,
+# with bar_main as the rows already stored.
+
+
+def new_rows_sql(front_month_sql: str) -> str:
+    return f"""
+SELECT datetime, commodity_id, open_price, high_price, low_price, close_price, volume, run_date FROM (
+  SELECT c.*, min(run_date) OVER (PARTITION BY datetime, commodity_id) AS first_run
+  FROM ({front_month_sql}) c
+  WHERE NOT EXISTS (SELECT 1 FROM bar_main m WHERE m.datetime = c.datetime AND m.commodity_id = c.commodity_id))
+WHERE run_date = first_run
+"""
+
+
+def main_after_insert_sql(front_month_sql: str) -> str:
+    return f"""
+SELECT datetime, commodity_id, open_price, high_price, low_price, close_price, volume FROM bar_main
+UNION ALL
+SELECT datetime, commodity_id, open_price, high_price, low_price, close_price, volume
+FROM ({new_rows_sql(front_month_sql)})
+"""
+
+
+NEW_ROWS_ONLY_SQL = new_rows_sql(FRONT_MONTH_SERIES_SQL)
+INSERT_IF_ABSENT_SQL = main_after_insert_sql(FRONT_MONTH_SERIES_SQL)
+LOAD_MAIN_SQL = INSERT_IF_ABSENT_SQL
+
+REPLACE_STAGE_SQL = """
+SELECT run_date, datetime, commodity_id, expired_date, open_price, high_price, low_price, close_price, volume
+FROM bar_stage WHERE run_date = (SELECT max(run_date) FROM bar_stage)
+"""
+
+STAGE_ROWS_SQL = """
+SELECT run_date, datetime, commodity_id, expired_date, open_price, high_price, low_price, close_price, volume
+FROM bar_stage
+"""
