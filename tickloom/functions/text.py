@@ -43,13 +43,19 @@ def _col(c: str | Column) -> Column:
 
 def is_present(c: str | Column) -> Column:
     """True when the text is neither NULL, empty, nor exactly a missing marker."""
-    c = _col(c)
-    return F.coalesce(c.isNotNull() & (c != F.lit("")) & ~c.isin(*MISSING_TOKENS), F.lit(False))
+    return present_or_null(c).isNotNull()
 
 
 def present_or_null(c: str | Column) -> Column:
-    """The text itself when present, else NULL."""
-    return F.when(is_present(c), _col(c))
+    """The text itself when present, else NULL (NULL, empty or a missing marker)."""
+    c = _col(c)
+    return F.when(~c.isin("", *MISSING_TOKENS), c)
+
+
+def all_digits(c: str | Column, n: int) -> Column:
+    """True when the text is exactly n ASCII digits (NULL when the text is NULL)."""
+    c = _col(c)
+    return (F.length(c) == F.lit(n)) & (F.translate(c, "0123456789", "") == F.lit(""))
 
 
 def strip_white_space(c: str | Column) -> Column:

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.text import present_or_null
+from tickloom.functions.text import all_digits, present_or_null
 
 _UNIT_SECONDS = {
     "second": 1,
@@ -56,7 +56,7 @@ def parse_event_time(txn_date: str | Column, txn_time: str | Column) -> Column:
     """
     d = present_or_null(txn_date)
     t = present_or_null(txn_time)
-    shaped = d.rlike(r"^[0-9]{8}$") & t.rlike(r"^[0-9]{6}$") & (F.substring(t, 5, 2) < F.lit("60"))
+    shaped = all_digits(d, 8) & all_digits(t, 6) & (F.substring(t, 5, 2) < F.lit("60"))
 
     def part(s: Column, pos: int, n: int) -> Column:
         return F.substring(s, pos, n).cast("int")

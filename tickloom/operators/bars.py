@@ -27,12 +27,18 @@ from tickloom.operators.ticks import CLEAN_TICKS_SQL
 BAR_COLUMNS: tuple[str, ...] = (*BAR_KEYS[:1], "datetime", *BAR_KEYS[1:], *MEASURE_COLS)
 
 
-def _order_key(every: str | timedelta, bucket: Column) -> Column:
+def _order_key(every: str | timedelta) -> Column:
     """BIGINT ordering ticks in a bucket by (txn_dt, line_no); NULL for unpriced ticks."""
     width_us = bar_width_seconds(every) * 1_000_000
     line_bits = 63 - width_us.bit_length()
     limit = 1 << line_bits
-    offset_us = F.timestamp_diff("MICROSECOND", bucket, F.col("txn_dt"))
+    # Buckets divide a day, so the offset inside one is the time of day modulo
+    # the width; computed from the wall-clock fields, with no time-zone step.
+    ts = F.col("txn_dt")
+    of_day_us = (F.hour(ts) * F.lit(3600) + F.minute(ts) * F.lit(60)).cast("bigint") * F.lit(1_000_000) + (
+        F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)
+    ).cast("bigint")
+    offset_us = F.pmod(of_day_us, F.lit(width_us))
     line = F.col("line_no")
     line_checked = F.when(
         (line >= F.lit(0)) & (line < F.lit(limit)), line
@@ -43,7 +49,7 @@ def _order_key(every: str | timedelta, bucket: Column) -> Column:
 
 def _bucketed(ticks: DataFrame, every: str | timedelta) -> tuple[DataFrame, Column]:
     b = ticks.withColumn("datetime", bar_start("txn_dt", every))
-    return b, _order_key(every, F.col("datetime"))
+    return b, _order_key(every)
 
 
 def time_bucket(ticks: DataFrame, keys: Sequence[str] = BAR_KEYS, every: str | timedelta = DEFAULT_BAR_WIDTH) -> DataFrame:

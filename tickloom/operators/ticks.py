@@ -28,8 +28,6 @@ from tickloom.operators.ordering import numbered_within
 FATAL_REASONS: tuple[str, ...] = ("bad_volume", "bad_price", "bad_time")
 DROP_REASONS: tuple[str, ...] = ("missing_time", "missing_code")
 
-_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-
 
 def _run_date(lines: DataFrame) -> Column:
     if RUN_COL in lines.columns:
@@ -47,7 +45,9 @@ def parse_tick_lines(lines: DataFrame) -> DataFrame:
     price_text = present_or_null("price")
     price_num = price_text.try_cast("double")
     volume_text = present_or_null("volume")
-    volume_num = F.when(volume_text.rlike(_INTEGER_TEXT), F.btrim(volume_text).try_cast("bigint"))
+    # Spark's strict cast takes an optional sign and digits, with surrounding
+    # blanks, and rejects decimals such as 1.0.
+    volume_num = volume_text.try_cast("bigint")
     cid = strip_white_space(present_or_null("commodity_id"))
     exp = strip_white_space(present_or_null("expired_date"))
     has_time = is_present("txn_date") & is_present("txn_time")
