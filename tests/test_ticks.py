@@ -144,8 +144,11 @@ def test_unzip_decodes_big5_and_splits_lines(spark):
     got = sources.unzip_archives(_archives(spark, data)).orderBy("seq").collect()
     assert [r.line for r in got] == ["head", "20250303,許功,202503,084500,1,1,-,-,", "", "last"]
     assert [r.seq for r in got] == [1, 2, 3, 4]
-    fields = sources.read_tick_csv(sources.unzip_archives(_archives(spark, data))).collect()
-    assert len(fields) == 1 and fields[0].commodity_id == "許功" and fields[0].call_auction is None
+    fields = sources.read_tick_csv(sources.unzip_archives(_archives(spark, data))).orderBy("seq").collect()
+    assert [f.seq for f in fields] == [2, 4]
+    assert fields[0].commodity_id == "許功" and fields[0].call_auction is None
+    # A short line leaves its last fields NULL.
+    assert fields[1].txn_date == "last" and fields[1].commodity_id is None
 
 
 @pytest.mark.parametrize(

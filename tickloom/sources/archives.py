@@ -34,8 +34,17 @@ def _unzip_lines_fn(encoding: str, batch_lines: int):
 
         import pandas as pd
 
-        line_end = re.compile(r"\r\n|\n|\r")
         name_re = re.compile(r"Daily_([0-9]{4})_([0-9]{2})_([0-9]{2})\.zip")
+
+        def emit(run_date, first_seq, chunk):
+            return pd.DataFrame(
+                {
+                    "run_date": [run_date] * len(chunk),
+                    "seq": range(first_seq, first_seq + len(chunk)),
+                    "line": chunk,
+                }
+            )
+
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
                 name = str(path).rsplit("/", 1)[-1]
@@ -50,19 +59,22 @@ def _unzip_lines_fn(encoding: str, batch_lines: int):
                     raise ValueError(f"not a ZIP archive: {path}") from e
                 if member not in zf.namelist():
                     raise ValueError(f"archive {path} has no member {member}")
-                text = zf.read(member).decode(encoding, errors="strict")
-                lines = line_end.split(text)
-                if lines and lines[-1] == "":
-                    lines.pop()
-                for start in range(0, len(lines), batch_lines):
-                    chunk = lines[start : start + batch_lines]
-                    yield pd.DataFrame(
-                        {
-                            "run_date": [run_date] * len(chunk),
-                            "seq": range(start + 1, start + 1 + len(chunk)),
-                            "line": chunk,
-                        }
-                    )
+                # Decode as a stream: universal newlines split at CRLF, LF or CR and
+                # return each line with its own ending, which is then cut off.
+                text = io.TextIOWrapper(zf.open(member), encoding=encoding, errors="strict", newline="")
+                chunk, seq = [], 1
+                for line in text:
+                    if line.endswith("\r\n"):
+                        line = line[:-2]
+                    elif line.endswith(("\n", "\r")):
+                        line = line[:-1]
+                    chunk.append(line)
+                    if len(chunk) == batch_lines:
+                        yield emit(run_date, seq, chunk)
+                        seq += len(chunk)
+                        chunk = []
+                if chunk:
+                    yield emit(run_date, seq, chunk)
 
     return unzip
 
