@@ -23,9 +23,9 @@ def read_tick_csv(lines: DataFrame) -> DataFrame:
     too_many = csv_field_count("line") > F.lit(len(RAW_TICK_FIELDS))
     message = F.concat(
         F.lit("tick line with more than nine fields: run "),
-        F.col(RUN_COL).cast("string"),
+        F.coalesce(F.col(RUN_COL).cast("string"), F.lit("?")),
         F.lit(" line "),
-        F.col("seq").cast("string"),
+        F.coalesce(F.col("seq").cast("string"), F.lit("?")),
     )
     checked = data.where(F.when(too_many, F.raise_error(message)).otherwise(F.lit(True)))
     parsed = checked.select(
