@@ -222,6 +222,11 @@ def front_month_rolls(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.front_month_rolls(_stage(spark, base_dir))
 
 
+def front_month_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ranges of minutes inside each product's series (built from the ticks) with no front-month bar."""
+    return ops.front_month_gaps(ops.front_month_bars(_ticks(spark, base_dir)))
+
+
 def check_bar_invariants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged bars that break the rules of a gap-filled series, with the rule."""
     return ops.check_bar_invariants(_stage(spark, base_dir))

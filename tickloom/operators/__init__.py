@@ -17,6 +17,7 @@ from tickloom.operators.bars import (
 from tickloom.operators.contracts import (
     front_month_bars,
     front_month_choice,
+    front_month_gaps,
     front_month_join,
     front_month_rolls,
     front_month_series,
@@ -65,6 +66,7 @@ __all__ = [
     "forward_fill",
     "front_month_bars",
     "front_month_choice",
+    "front_month_gaps",
     "front_month_join",
     "front_month_rolls",
     "front_month_series",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.config import MAIN_KEY, MEASURE_COLS, MONTHLY_CODE_LENGTH, RUN_COL
+from tickloom.functions.time import bar_interval, bar_width_seconds
 from tickloom.operators.bars import OHLCV_BARS_SQL, ohlcv_bars
 
 MINUTE_PRODUCT: tuple[str, ...] = (RUN_COL, "datetime", "commodity_id")
@@ -93,6 +94,32 @@ def front_month_rolls(bars: DataFrame) -> DataFrame:
     ).select(RUN_COL, "commodity_id", "datetime", "from_expiry", F.col("expired_date").alias("to_expiry"))
 
 
+
+def front_month_gaps(series: DataFrame, every: str = "1 minute") -> DataFrame:
+    """Holes in each product's continuous series within a run, as ranges of minutes.
+
+    series holds run_date, commodity_id and datetime of the front-month bars
+    (from front_month_series or front_month_bars). Between two consecutive
+    minutes of a product's series in a run, the minutes in between have no bar:
+    gap_start and gap_end are the first and last missing minute and minutes
+    counts them. Such holes appear where the near contract's span ends before
+    the next contract trades.
+    """
+    width = bar_width_seconds(every)
+    chosen = series.select(RUN_COL, "commodity_id", "datetime")
+    w = Window.partitionBy(RUN_COL, "commodity_id").orderBy("datetime")
+    step = bar_interval(every)
+    nxt = chosen.withColumn("_next", F.lead("datetime").over(w))
+    gaps = nxt.where(F.col("_next") > F.col("datetime") + step)
+    span = F.timestamp_diff("SECOND", F.col("datetime"), F.col("_next"))
+    return gaps.select(
+        RUN_COL,
+        "commodity_id",
+        (F.col("datetime") + step).alias("gap_start"),
+        (F.col("_next") - step).alias("gap_end"),
+        (F.floor(span / F.lit(width)) - 1).cast("bigint").alias("minutes"),
+    )
+
 # DuckDB statements of what the front-month operators return, over a view named
 # bar_stage (and tick_rows for the bars built from ticks): the smallest monthly
 # expiry per minute and product, then a join back to fetch its bar.
@@ -152,3 +179,12 @@ FROM nearest n JOIN bars b
 
 
 FRONT_MONTH_BARS_SQL = front_month_of_bars_sql(OHLCV_BARS_SQL)
+
+FRONT_MONTH_GAPS_SQL = f"""
+SELECT run_date, commodity_id, datetime + INTERVAL 1 MINUTE AS gap_start, next_dt - INTERVAL 1 MINUTE AS gap_end,
+       CAST(date_diff('minute', datetime, next_dt) - 1 AS BIGINT) AS minutes
+FROM (SELECT run_date, commodity_id, datetime,
+             lead(datetime) OVER (PARTITION BY run_date, commodity_id ORDER BY datetime) AS next_dt
+      FROM ({FRONT_MONTH_BARS_SQL}))
+WHERE next_dt > datetime + INTERVAL 1 MINUTE
+"""

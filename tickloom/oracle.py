@@ -38,6 +38,7 @@ STATEMENTS: dict[str, str] = {
     "main_projection": contracts.MAIN_PROJECTION_SQL,
     "front_month_series": contracts.FRONT_MONTH_SERIES_SQL,
     "front_month_rolls": contracts.FRONT_MONTH_ROLLS_SQL,
+    "front_month_gaps": contracts.FRONT_MONTH_GAPS_SQL,
     "front_month_bars": contracts.FRONT_MONTH_BARS_SQL,
     "repeated_ticks": quality.REPEATED_TICKS_SQL,
     "file_quality_summary": quality.FILE_QUALITY_SUMMARY_SQL,
