@@ -151,7 +151,9 @@ def check_bar_invariants(stage: DataFrame, every: str = "1 minute") -> DataFrame
     previous bucket exists with different prices, NULL equal to NULL).
     Exactly repeated rows count once.
     """
-    s = stage.select(RUN_COL, "datetime", *CONTRACT_KEYS, *MEASURE_COLS).distinct()
+    # Laid out by series first: the dedupe (grouping by every column) and the
+    # series window both accept that layout, so the stage is shuffled once.
+    s = stage.select(RUN_COL, "datetime", *CONTRACT_KEYS, *MEASURE_COLS).repartition(*BAR_KEYS).distinct()
     w = Window.partitionBy(*BAR_KEYS).orderBy("datetime")
     prev = s.select(
         "*",

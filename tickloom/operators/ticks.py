@@ -35,12 +35,13 @@ def _run_date(lines: DataFrame) -> Column:
     return run_date_from_name("source_file")
 
 
-def parse_tick_lines(lines: DataFrame) -> DataFrame:
+def parse_tick_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed values and problem flags for every tick line, one row per line.
 
-    Adds ``run_date``, ``txn_dt``, trimmed ``commodity_id``/``expired_date``,
-    numeric ``price``/``volume`` and the boolean flags ``bad_volume``,
-    ``bad_price``, ``bad_time``, ``missing_time`` and ``missing_code``.
+    Gives ``source_file``, ``line_no``, ``run_date``, ``txn_dt``, trimmed
+    ``commodity_id``/``expired_date``, numeric ``price``/``volume``, the boolean
+    flags ``bad_volume``, ``bad_price``, ``bad_time``, ``missing_time`` and
+    ``missing_code``, and the columns named in carry, unchanged.
     """
     price_text = present_or_null("price")
     price_num = price_text.try_cast("double")
@@ -68,6 +69,7 @@ def parse_tick_lines(lines: DataFrame) -> DataFrame:
         (F.coalesce(cid, F.lit("")).eqNullSafe("") | F.coalesce(exp, F.lit("")).eqNullSafe("")).alias(
             "missing_code"
         ),
+        *carry,
     )
 
 
