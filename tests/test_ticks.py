@@ -187,3 +187,16 @@ def test_no_analysis_error_on_empty_input(spark):
         ops.clean_ticks(lines(spark)).collect()
     except AnalysisException as e:
         pytest.fail(str(e))
+
+
+def test_span_guard_fails_instead_of_flooding(spark):
+    from datetime import timedelta
+
+    df = lines(
+        spark,
+        ("20250303", "NX", "202503", "084500", "1", "1"),
+        ("20250310", "NX", "202503", "084500", "1", "1"),
+    )
+    with pytest.raises(Exception, match="gap between bars longer than"):
+        ops.ohlcv_bars(ops.clean_ticks(df), max_span=timedelta(days=2)).collect()
+    assert ops.ohlcv_bars(ops.clean_ticks(df)).count() == 7 * 1440 + 1
