@@ -200,3 +200,23 @@ def test_span_guard_fails_instead_of_flooding(spark):
     with pytest.raises(Exception, match="gap between bars longer than"):
         ops.ohlcv_bars(ops.clean_ticks(df), max_span=timedelta(days=2)).collect()
     assert ops.ohlcv_bars(ops.clean_ticks(df)).count() == 7 * 1440 + 1
+
+
+def test_other_date_and_time_formats_read_the_same_wall_clock(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # 2025-03-09 02:30 does not exist in New York; a wall-clock reading must not shift it.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = lines(spark, ("2025-03-09", "NX", "202503", "02:30:15", "1", "1"), ("2025-03-09", "NX", "202503", "02:61:00", "1", "1"))
+        p = {r.line_no: r for r in ops.parse_tick_lines(df, date_format="yyyy-MM-dd", time_format="HH:mm:ss").collect()}
+        assert str(p[2].txn_dt) == "2025-03-09 02:30:15" and not p[2].bad_time
+        assert p[3].txn_dt is None and p[3].bad_time
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_monthly_code_length_is_a_parameter(spark):
+    df = lines(spark, ("20250303", "NX", "2025M3", "084500", "1", "1"), ("20250303", "NX", "202503W1", "084500", "2", "1"))
+    ticks = ops.clean_ticks(df)
+    assert [r.expired_date for r in ops.front_month_bars(ticks).collect()] == ["2025M3"]
+    assert [r.expired_date for r in ops.front_month_bars(ticks, code_length=8).collect()] == ["202503W1"]

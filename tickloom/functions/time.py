@@ -47,15 +47,31 @@ def bar_start(ts: str | Column, every: str | timedelta) -> Column:
     return F.window(ts, f"{bar_width_seconds(every)} seconds").start
 
 
-def parse_event_time(txn_date: str | Column, txn_time: str | Column) -> Column:
-    """Wall-clock TIMESTAMP_NTZ of a yyyyMMdd date and HHmmss time, never converted.
-
-    NULL when either part is missing or the pair is not a valid date and time in
-    exactly that form (eight and six ASCII digits, such as time 256100 or date
-    20250230 being invalid). Callers decide whether an invalid pair fails the job.
+DEFAULT_DATE_FORMAT = "yyyyMMdd"
+DEFAULT_TIME_FORMAT = "HHmmss"
+
+
+def parse_event_time(
+    txn_date: str | Column,
+    txn_time: str | Column,
+    date_format: str = DEFAULT_DATE_FORMAT,
+    time_format: str = DEFAULT_TIME_FORMAT,
+) -> Column:
+    """Wall-clock TIMESTAMP_NTZ of a trade date and time, never converted.
+
+    NULL when either part is missing or the pair does not read in the given
+    formats (by default exactly eight and six ASCII digits, yyyyMMdd and HHmmss,
+    so time 256100 or date 20250230 is invalid). Callers decide whether an
+    invalid pair fails the job. Independent of the session time zone.
     """
     d = present_or_null(txn_date)
     t = present_or_null(txn_time)
+    if (date_format, time_format) != (DEFAULT_DATE_FORMAT, DEFAULT_TIME_FORMAT):
+        # Read the text as a UTC instant and take its UTC wall clock: no
+        # daylight-saving gap or overlap can shift it.
+        text = F.concat(d, F.lit(" "), t, F.lit(" +0000"))
+        instant = F.try_to_timestamp(text, F.lit(f"{date_format} {time_format} xx"))
+        return F.convert_timezone(None, F.lit("UTC"), instant)
     shaped = all_digits(d, 8) & all_digits(t, 6) & (F.substring(t, 5, 2) < F.lit("60"))
 
     def part(s: Column, pos: int, n: int) -> Column:

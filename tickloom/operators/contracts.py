@@ -22,15 +22,15 @@ from tickloom.operators.bars import OHLCV_BARS_SQL, ohlcv_bars
 MINUTE_PRODUCT: tuple[str, ...] = (RUN_COL, "datetime", "commodity_id")
 
 
-def monthly_only(bars: DataFrame) -> DataFrame:
-    """Bars whose expiry code is exactly six characters (yyyyMM); digits are not checked."""
-    return bars.where(F.char_length("expired_date") == F.lit(MONTHLY_CODE_LENGTH))
+def monthly_only(bars: DataFrame, code_length: int = MONTHLY_CODE_LENGTH) -> DataFrame:
+    """Bars whose expiry code is exactly code_length characters (yyyyMM); digits are not checked."""
+    return bars.where(F.char_length("expired_date") == F.lit(code_length))
 
 
-def nearest_expiry(bars: DataFrame) -> DataFrame:
+def nearest_expiry(bars: DataFrame, code_length: int = MONTHLY_CODE_LENGTH) -> DataFrame:
     """Per run, minute and product: the smallest monthly expiry code present (as text)."""
     return (
-        monthly_only(bars)
+        monthly_only(bars, code_length)
         .groupBy(*MINUTE_PRODUCT)
         .agg(F.min("expired_date").alias("expired_date"))
     )
@@ -50,23 +50,25 @@ def main_projection(rows: DataFrame) -> DataFrame:
     return rows.select(*MAIN_KEY, *MEASURE_COLS, RUN_COL)
 
 
-def front_month_choice(bars: DataFrame) -> DataFrame:
+def front_month_choice(bars: DataFrame, code_length: int = MONTHLY_CODE_LENGTH) -> DataFrame:
     """One monthly bar per run, minute and product: the one with the smallest expiry.
 
     Identical repeated bars give one row; among differing bars sharing the chosen
     expiry any one is returned.
     """
     w = Window.partitionBy(*MINUTE_PRODUCT).orderBy("expired_date")
-    ranked = monthly_only(bars).withColumn("_pick", F.row_number().over(w))
+    ranked = monthly_only(bars, code_length).withColumn("_pick", F.row_number().over(w))
     return ranked.where(F.col("_pick") == 1).drop("_pick")
 
 
-def front_month_series(bars: DataFrame) -> DataFrame:
+def front_month_series(bars: DataFrame, code_length: int = MONTHLY_CODE_LENGTH) -> DataFrame:
     """Continuous series per product from staged bars: main columns plus run_date."""
-    return front_month_choice(bars).select(RUN_COL, *MAIN_KEY, *MEASURE_COLS)
+    return front_month_choice(bars, code_length).select(RUN_COL, *MAIN_KEY, *MEASURE_COLS)
 
 
-def front_month_bars(ticks: DataFrame, every: str = "1 minute") -> DataFrame:
+def front_month_bars(
+    ticks: DataFrame, every: str = "1 minute", code_length: int = MONTHLY_CODE_LENGTH
+) -> DataFrame:
     """From clean ticks: each product's front-month bar for every minute of every run.
 
     Only monthly contracts can be chosen and a contract's bars depend only on its
@@ -75,8 +77,8 @@ def front_month_bars(ticks: DataFrame, every: str = "1 minute") -> DataFrame:
     the whole answer costs one shuffle of ticks (after partial aggregation) and
     one of sparse bars.
     """
-    bars = ohlcv_bars(monthly_only(ticks), every=every)
-    return front_month_choice(bars).select(
+    bars = ohlcv_bars(monthly_only(ticks, code_length), every=every)
+    return front_month_choice(bars, code_length).select(
         RUN_COL, "datetime", "commodity_id", "expired_date", *MEASURE_COLS
     )
 

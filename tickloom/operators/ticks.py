@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickloom.config import RUN_COL
 from tickloom.functions.names import member_name, run_date_from_name
 from tickloom.functions.text import MISSING_TOKENS, WHITE_SPACE, is_present, present_or_null, strip_white_space
-from tickloom.functions.time import parse_event_time
+from tickloom.functions.time import DEFAULT_DATE_FORMAT, DEFAULT_TIME_FORMAT, parse_event_time
 from tickloom.operators.ordering import numbered_within
 
 # Problems a line can have, in the order in which the first one is reported.
@@ -35,13 +35,19 @@ def _run_date(lines: DataFrame) -> Column:
     return run_date_from_name("source_file")
 
 
-def parse_tick_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def parse_tick_lines(
+    lines: DataFrame,
+    carry: Sequence[str] = (),
+    date_format: str = DEFAULT_DATE_FORMAT,
+    time_format: str = DEFAULT_TIME_FORMAT,
+) -> DataFrame:
     """Typed values and problem flags for every tick line, one row per line.
 
     Gives ``source_file``, ``line_no``, ``run_date``, ``txn_dt``, trimmed
     ``commodity_id``/``expired_date``, numeric ``price``/``volume``, the boolean
     flags ``bad_volume``, ``bad_price``, ``bad_time``, ``missing_time`` and
-    ``missing_code``, and the columns named in carry, unchanged.
+    ``missing_code``, and the columns named in carry, unchanged. Dates and
+    times are read in date_format and time_format (default yyyyMMdd, HHmmss).
     """
     price_text = present_or_null("price")
     price_num = price_text.try_cast("double")
@@ -52,7 +58,7 @@ def parse_tick_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     cid = strip_white_space(present_or_null("commodity_id"))
     exp = strip_white_space(present_or_null("expired_date"))
     has_time = is_present("txn_date") & is_present("txn_time")
-    txn_dt = parse_event_time("txn_date", "txn_time")
+    txn_dt = parse_event_time("txn_date", "txn_time", date_format, time_format)
     return lines.select(
         "source_file",
         "line_no",
@@ -93,14 +99,17 @@ def _fail_where(df: DataFrame, bad: Column, what: str, keep: Column | None = Non
     return df.where(F.when(bad, F.raise_error(message)).otherwise(keep))
 
 
-def clean_ticks(lines: DataFrame) -> DataFrame:
+def clean_ticks(
+    lines: DataFrame, date_format: str = DEFAULT_DATE_FORMAT, time_format: str = DEFAULT_TIME_FORMAT
+) -> DataFrame:
     """Typed ticks: trimmed codes, one timestamp, numeric price and volume, file order kept.
 
     Lines with a missing code, date or time are dropped. The job fails if any line,
     kept or dropped, has an unreadable date, time, price or volume, a missing
-    volume, or a file name without a run date.
+    volume, or a file name without a run date. Dates and times are read in
+    date_format and time_format (default yyyyMMdd and HHmmss).
     """
-    p = parse_tick_lines(lines)
+    p = parse_tick_lines(lines, date_format=date_format, time_format=time_format)
     fatal = F.col("bad_volume") | F.col("bad_price") | F.col("bad_time") | F.col(RUN_COL).isNull()
     keep = ~F.col("missing_time") & ~F.col("missing_code")
     checked = _fail_where(p, fatal, "malformed tick line", keep)
