@@ -72,3 +72,21 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     read = plan[plan.index("ReadSchema"):].split("\n")[0]
     for unused in ("near_price", "far_price", "call_auction"):
         assert unused not in read
+
+
+LAZY_JOBS = [
+    "clean_ticks", "validate_ticks", "event_time", "trim_keys", "cast_measures", "drop_unkeyed", "order_ticks",
+    "repeated_ticks", "file_quality_summary", "late_ticks", "time_bucket", "bar_open", "bar_high", "bar_low",
+    "bar_close", "bar_volume", "align_measures", "densify", "forward_fill", "ohlcv_bars", "ohlcv_bars_5min",
+    "ohlcv_bars_60min", "stage_projection", "contract_spans", "volume_reconciliation", "front_month_bars",
+    "monthly_only", "nearest_expiry", "front_month_join", "main_projection", "front_month_series",
+    "front_month_rolls", "front_month_gaps", "check_bar_invariants", "new_rows_only", "main_key_conflicts",
+    "to_local_time", "run_manifest", "missing_archives", "unzip_archives", "read_tick_csv",
+]
+
+
+def test_no_job_funnels_rows_through_one_partition(spark, sf0001):
+    for name in LAZY_JOBS:
+        plan = _plan(getattr(jobs, name)(spark, sf0001))
+        assert "SinglePartition" not in plan, name
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
