@@ -94,10 +94,16 @@ class MainTable:
         return out
 
     def append(self, rows: DataFrame) -> None:
-        """Append rows (main columns) in trade-date partitions, sorted for tight file statistics."""
+        """Append rows (main columns) in trade-date partitions, sorted for tight file statistics.
+
+        Rows are clustered by trade date first, so a load adds one file per date
+        it touches rather than one per task and date; a date holds at most one
+        row per product and minute, so no cluster can grow with the data.
+        """
         (
             rows.select(*MAIN_COLUMNS)
             .withColumn(_PART, F.to_date("datetime"))
+            .repartition(_PART)
             .sortWithinPartitions(_PART, "commodity_id", "datetime")
             .write.mode("append")
             .partitionBy(_PART)
