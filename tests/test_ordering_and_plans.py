@@ -80,7 +80,7 @@ LAZY_JOBS = [
     "bar_close", "bar_volume", "align_measures", "densify", "forward_fill", "ohlcv_bars", "ohlcv_bars_5min",
     "ohlcv_bars_60min", "stage_projection", "contract_spans", "volume_reconciliation", "front_month_bars",
     "monthly_only", "nearest_expiry", "front_month_join", "main_projection", "front_month_series",
-    "front_month_rolls", "front_month_gaps", "check_bar_invariants", "new_rows_only", "main_key_conflicts",
+    "front_month_rolls", "front_month_gaps", "load_report", "check_bar_invariants", "new_rows_only", "main_key_conflicts",
     "to_local_time", "run_manifest", "missing_archives", "unzip_archives", "read_tick_csv",
 ]
 

@@ -101,6 +101,11 @@ def late_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.late_ticks(_ticks(spark, base_dir))
 
 
+def load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run of tick_rows: lines, kept ticks, bars, front-month rows and what the main insert would do."""
+    return ops.load_report(_lines(spark, base_dir), table(spark, base_dir, "bar_main"))
+
+
 # Bars ---------------------------------------------------------------------
 
 

@@ -31,6 +31,7 @@ from tickloom.operators.quality import (
     contract_spans,
     file_quality_summary,
     late_ticks,
+    load_report,
     main_key_conflicts,
     repeated_ticks,
     volume_reconciliation,
@@ -72,6 +73,7 @@ __all__ = [
     "front_month_series",
     "late_ticks",
     "lines_to_tick_rows",
+    "load_report",
     "main_key_conflicts",
     "main_projection",
     "monthly_only",

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tickloom.config import BAR_KEYS, CONTRACT_KEYS, MAIN_KEY, MEASURE_COLS, PRICE_COLS, RAW_TICK_FIELDS, RUN_COL
 from tickloom.functions.time import bar_interval, bar_start, bar_width_seconds
 from tickloom.operators.bars import BUCKET_MEASURES_SQL, OHLCV_BARS_SQL
-from tickloom.operators.contracts import FRONT_MONTH_SERIES_SQL, front_month_series
+from tickloom.operators.contracts import FRONT_MONTH_SERIES_SQL, front_month_bars, front_month_series
 from tickloom.operators.ordering import running_max_before
-from tickloom.operators.ticks import CLEAN_TICKS_SQL, PARSED_TICK_LINES_SQL, parse_tick_lines
+from tickloom.operators.ticks import CLEAN_TICKS_SQL, PARSED_TICK_LINES_SQL, clean_ticks, parse_tick_lines
 
 
 def repeated_ticks(lines: DataFrame) -> DataFrame:
@@ -207,6 +207,55 @@ def main_key_conflicts(stage: DataFrame, main: DataFrame) -> DataFrame:
     )
 
 
+
+def _zero_if_null(c: str) -> Column:
+    return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+
+
+def load_report(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """What a load of these tick lines would do, per run, before it is run.
+
+    lines and kept_ticks count the run's lines and the ticks clean_ticks keeps;
+    bars counts gap-filled one-minute bars, front_month_rows the minutes and
+    products of the continuous series. Of those, new_main_rows would be
+    inserted, already_stored have a key in stored, and taken_by_earlier_run
+    lose a new key to an earlier run.
+    """
+    p = parse_tick_lines(lines)
+    per_run = p.groupBy(RUN_COL).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~F.col("missing_time") & ~F.col("missing_code")).alias("kept_ticks"),
+    )
+    ticks = clean_ticks(lines)
+    # A contract's gap-filled bars are exactly the minutes of its span, so the
+    # count needs no grid; the front month needs only monthly contracts' bars.
+    bar_counts = contract_spans(ticks).groupBy(RUN_COL).agg(F.sum("minutes").alias("bars"))
+    chosen = front_month_bars(ticks).select(RUN_COL, *MAIN_KEY)
+    keys = stored.select(*MAIN_KEY).distinct().withColumn("_stored", F.lit(True))
+    flagged = chosen.join(keys, list(MAIN_KEY), "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
+    first = Window.partitionBy(*MAIN_KEY)
+    flagged = flagged.withColumn("_first_run", F.min(RUN_COL).over(first))
+    wins = ~F.col("_stored") & (F.col(RUN_COL) == F.col("_first_run"))
+    outcome = flagged.groupBy(RUN_COL).agg(
+        F.count(F.lit(1)).alias("front_month_rows"),
+        F.count_if(wins).alias("new_main_rows"),
+        F.count_if(F.col("_stored")).alias("already_stored"),
+        F.count_if(~F.col("_stored") & ~wins).alias("taken_by_earlier_run"),
+    )
+    out = per_run.join(bar_counts, RUN_COL, "left").join(outcome, RUN_COL, "left")
+    z = _zero_if_null
+    return out.select(
+        RUN_COL,
+        z("lines"),
+        z("kept_ticks"),
+        (F.col("lines") - F.col("kept_ticks")).cast("bigint").alias("dropped_lines"),
+        z("bars"),
+        z("front_month_rows"),
+        z("new_main_rows"),
+        z("already_stored"),
+        z("taken_by_earlier_run"),
+    )
+
 # DuckDB statements of what the checks return, over views named like the tables.
 
 
@@ -339,3 +388,36 @@ FROM keys k JOIN versions v USING (datetime, commodity_id)
 WHERE k.runs >= 2
    OR EXISTS (SELECT 1 FROM bar_main m WHERE m.datetime = k.datetime AND m.commodity_id = k.commodity_id)
 """
+
+LOAD_REPORT_SQL = f"""
+WITH p AS ({PARSED_TICK_LINES_SQL}),
+per_run AS (
+  SELECT run_date, count(*) AS lines,
+         count(*) FILTER (WHERE has_time AND coalesce(commodity_id, '') <> '' AND coalesce(expired_date, '') <> '')
+           AS kept_ticks
+  FROM p GROUP BY run_date),
+bars AS ({OHLCV_BARS_SQL}),
+bar_counts AS (SELECT run_date, count(*) AS bars FROM bars GROUP BY run_date),
+chosen AS (
+  SELECT run_date, datetime, commodity_id FROM bars WHERE length(expired_date) = 6
+  GROUP BY run_date, datetime, commodity_id),
+flagged AS (
+  SELECT c.*, EXISTS (SELECT 1 FROM bar_main m WHERE m.datetime = c.datetime AND m.commodity_id = c.commodity_id)
+           AS is_stored,
+         min(run_date) OVER (PARTITION BY datetime, commodity_id) AS first_run
+  FROM chosen c),
+outcome AS (
+  SELECT run_date, count(*) AS front_month_rows,
+         count(*) FILTER (WHERE NOT is_stored AND run_date = first_run) AS new_main_rows,
+         count(*) FILTER (WHERE is_stored) AS already_stored,
+         count(*) FILTER (WHERE NOT is_stored AND run_date <> first_run) AS taken_by_earlier_run
+  FROM flagged GROUP BY run_date)
+SELECT r.run_date, CAST(r.lines AS BIGINT) AS lines, CAST(r.kept_ticks AS BIGINT) AS kept_ticks,
+       CAST(r.lines - r.kept_ticks AS BIGINT) AS dropped_lines,
+       CAST(coalesce(b.bars, 0) AS BIGINT) AS bars,
+       CAST(coalesce(o.front_month_rows, 0) AS BIGINT) AS front_month_rows,
+       CAST(coalesce(o.new_main_rows, 0) AS BIGINT) AS new_main_rows,
+       CAST(coalesce(o.already_stored, 0) AS BIGINT) AS already_stored,
+       CAST(coalesce(o.taken_by_earlier_run, 0) AS BIGINT) AS taken_by_earlier_run
+FROM per_run r LEFT JOIN bar_counts b USING (run_date) LEFT JOIN outcome o USING (run_date)
+"""

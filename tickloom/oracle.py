@@ -47,6 +47,7 @@ STATEMENTS: dict[str, str] = {
     "volume_reconciliation": quality.VOLUME_RECONCILIATION_SQL,
     "check_bar_invariants": quality.CHECK_BAR_INVARIANTS_SQL,
     "main_key_conflicts": quality.MAIN_KEY_CONFLICTS_SQL,
+    "load_report": quality.LOAD_REPORT_SQL,
     "to_local_time": manifest.LOCAL_RUN_TIMES_SQL,
     "run_manifest": manifest.RUN_MANIFEST_SQL,
     "missing_archives": manifest.MISSING_ARCHIVES_SQL,
