@@ -79,8 +79,13 @@ def test_bars_and_front_month_match_brute_force(spark, ticks):
     assert rows(ops.front_month_bars(clean).collect()) == rows(_brute_front(bars))
 
 
+# Trades carry a positive volume; a traded minute whose ticks all had volume 0
+# would look like a filled minute to the fill_mismatch rule.
+traded_tick = tick.map(lambda t: (*t[:5], t[5] + 1))
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(tick, min_size=1, max_size=40))
+@given(st.lists(traded_tick, min_size=1, max_size=40))
 def test_bar_invariants_hold(spark, ticks):
     bars = ops.ohlcv_bars(ops.clean_ticks(_lines(spark, ticks)))
     assert ops.check_bar_invariants(bars).count() == 0
