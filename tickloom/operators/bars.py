@@ -24,7 +24,6 @@ from tickloom.config import BAR_KEYS, DEFAULT_BAR_WIDTH, MEASURE_COLS, PRICE_COL
 from tickloom.functions.time import bar_interval, bar_start, bar_width_seconds
 from tickloom.operators.ticks import CLEAN_TICKS_SQL
 
-BAR_COLUMNS: tuple[str, ...] = (*BAR_KEYS[:1], "datetime", *BAR_KEYS[1:], *MEASURE_COLS)
 
 
 def _order_key(every: str | timedelta) -> Column:

@@ -2,8 +2,9 @@
 
 A tick line carries the nine text fields of a daily file plus its position:
 ``source_file`` (``Daily_yyyy_MM_dd.csv``, whose date is the run date) and
-``line_no`` (file order). Everything here is a projection or filter on the JVM,
-so it fuses into the scan's whole-stage code and never shuffles.
+``line_no`` (file order). Everything here but ``order_ticks`` is a projection or
+filter on the JVM, so it fuses into the scan's whole-stage code and never
+shuffles.
 
 Validity checks that must fail the job are placed in a filter condition rather
 than a projected column: a filter is evaluated for every row that reaches it,

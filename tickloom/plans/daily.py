@@ -13,7 +13,6 @@ materialized table instead of recomputing the lineage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.config import RUN_COL
 from tickloom.operators.bars import ohlcv_bars
