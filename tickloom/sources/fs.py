@@ -17,11 +17,6 @@ def _path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _path(spark, path)
-    return bool(fs.exists(p))
-
-
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when path holds at least one visible (not _ or . prefixed) file, at any depth."""
     fs, p = _path(spark, path)
@@ -55,11 +50,6 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory())
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _path(spark, path)
-    fs.mkdirs(p)
-
-
 def replace_file(spark: SparkSession, src: str, dst: str) -> None:
     """Move src to dst in one rename that replaces an existing dst (no moment without a file)."""
     jvm = spark.sparkContext._jvm
