@@ -220,3 +220,27 @@ def test_monthly_code_length_is_a_parameter(spark):
     ticks = ops.clean_ticks(df)
     assert [r.expired_date for r in ops.front_month_bars(ticks).collect()] == ["2025M3"]
     assert [r.expired_date for r in ops.front_month_bars(ticks, code_length=8).collect()] == ["202503W1"]
+
+
+def test_bars_do_not_depend_on_the_session_time_zone(spark):
+    # Made-up ticks around the 2025-03-09 clock change in New York: 02:30 does not
+    # exist there, but trade times are wall-clock values and are never converted.
+    df = lines(
+        spark,
+        ("20250309", "NX", "202503", "015930", "10", "1"),
+        ("20250309", "NX", "202503", "023000", "11", "1"),
+        ("20250309", "NX", "202503", "023000", "9", "1"),
+        ("20250309", "NX", "202503", "030010", "12", "1"),
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/New_York", "Asia/Taipei"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = ops.ohlcv_bars(ops.clean_ticks(df)).orderBy("datetime").collect()
+            results.append([(str(r.datetime), r.open_price, r.close_price, r.volume) for r in got])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
+    assert len(results[0]) == 62
+    assert results[0][31] == ("2025-03-09 02:30:00", 11.0, 9.0, 2)
