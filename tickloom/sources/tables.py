@@ -41,6 +41,7 @@ def replace_stage(bars: DataFrame, path: str) -> DataFrame:
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
+    """The stage table at path, in stage column order (run_date first)."""
     return spark.read.schema(STAGE).parquet(path).select(*STAGE_COLUMNS)
 
 
