@@ -88,3 +88,13 @@ def test_front_month_from_ticks_equals_stage_then_choice(spark):
     direct = ops.front_month_bars(ticks).drop("expired_date")
     via_stage = ops.front_month_series(ops.ohlcv_bars(ticks))
     assert rows(direct.collect()) == rows(via_stage.select(*direct.columns).collect())
+
+
+def test_joined_measures_equal_the_fused_aggregate(spark):
+    ticks = archive_ticks(golden_archive(spark))
+    key = ["run_date", "datetime", "commodity_id", "expired_date"]
+    frames = [ops.bar_open(ticks), ops.bar_high(ticks), ops.bar_low(ticks), ops.bar_close(ticks), ops.bar_volume(ticks)]
+    joined = ops.align_measures(frames, key)
+    fused = ops.bucket_measures(ticks)
+    assert rows(joined.select(*fused.columns).collect()) == rows(fused.collect())
+    assert len(rows(fused.collect())) == 9

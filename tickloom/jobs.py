@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom import operators as ops
 from tickloom import plans, sources
-from tickloom.config import BAR_KEYS, MAIN_KEY, RUN_COL
+from tickloom.config import MAIN_KEY, RUN_COL
 from tickloom.sources.tables import MainTable
 from tickloom.workspace import new_job_dir
 
@@ -45,9 +45,6 @@ def _main_table(spark: SparkSession, base_dir: str, job_dir: str) -> MainTable:
     return MainTable(f"{job_dir}/main", snapshots=(_table_path(base_dir, "bar_main"),))
 
 
-_BUCKET_KEY = [RUN_COL, "datetime", *BAR_KEYS[1:]]
-
-
 # Tick lines ---------------------------------------------------------------
 
 
@@ -140,10 +137,12 @@ def bar_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def align_measures(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The five bucket measures, computed separately and joined side by side."""
-    t = _ticks(spark, base_dir)
-    frames = [ops.bar_open(t), ops.bar_high(t), ops.bar_low(t), ops.bar_close(t), ops.bar_volume(t)]
-    return ops.align_measures(frames, _BUCKET_KEY)
+    """The five bucket measures side by side, from one aggregate over the ticks.
+
+    Joining five separately computed measure frames (``operators.align_measures``)
+    gives the same rows at five scans and four joins; the fused aggregate scans once.
+    """
+    return ops.bucket_measures(_ticks(spark, base_dir))
 
 
 def densify(spark: SparkSession, base_dir: str) -> DataFrame:
