@@ -24,6 +24,8 @@ ODD = [
     "main_key_conflicts",
     "new_rows_only",
     "insert_if_absent",
+    "front_month_gaps",
+    "load_report",
 ]
 
 
