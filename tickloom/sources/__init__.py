@@ -8,6 +8,7 @@ from tickloom.sources.tables import (
     LoadLedger,
     MainTable,
     insert_if_absent,
+    insert_new_rows,
     new_rows_only,
     read_stage,
     replace_stage,
@@ -21,6 +22,7 @@ __all__ = [
     "download_archives",
     "fetch_archives",
     "insert_if_absent",
+    "insert_new_rows",
     "jdbc_insert_if_absent",
     "jdbc_replace_stage",
     "local_run_times",

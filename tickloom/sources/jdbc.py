@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.config import MAIN_KEY
 from tickloom.operators.contracts import front_month_series
-from tickloom.sources.tables import MAIN_COLUMNS, STAGE_COLUMNS, new_rows_only
+from tickloom.sources.tables import MAIN_COLUMNS, STAGE_COLUMNS, insert_new_rows
 
 
 def jdbc_replace_stage(bars: DataFrame, url: str, table: str, properties: dict[str, str], partitions: int = 8) -> None:
@@ -38,19 +38,25 @@ def jdbc_insert_if_absent(
 ) -> DataFrame:
     """Append the front-month rows of the database stage whose key the database main table lacks.
 
-    Returns the main table read back.
+    The rule is the one the Parquet main table uses (``insert_new_rows``); only
+    the reads and the append go through JDBC. Returns the main table read back.
     """
     stage = spark.read.jdbc(url, stage_table, properties=properties)
     rows = front_month_series(stage).cache()
-    lo, hi = rows.agg(F.min("datetime"), F.max("datetime")).first()
-    if lo is not None:
+
+    def stored_keys(lo, hi) -> DataFrame:
         # The range predicate is pushed into the database query.
-        stored = (
+        return (
             spark.read.jdbc(url, main_table, properties=properties)
             .select(*MAIN_KEY)
             .where(F.col("datetime").between(F.lit(lo), F.lit(hi)))
         )
-        new = new_rows_only(rows, stored).select(*MAIN_COLUMNS)
-        new.write.jdbc(url, main_table, mode="append", properties=properties)
-    rows.unpersist()
+
+    def append(new: DataFrame) -> None:
+        new.select(*MAIN_COLUMNS).write.jdbc(url, main_table, mode="append", properties=properties)
+
+    try:
+        insert_new_rows(rows, stored_keys, append)
+    finally:
+        rows.unpersist()
     return spark.read.jdbc(url, main_table, properties=properties).select(*MAIN_COLUMNS)

@@ -8,7 +8,7 @@ stored keys followed by an append; one writer at a time is assumed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -112,6 +112,25 @@ class MainTable:
         )
 
 
+def insert_new_rows(
+    rows: DataFrame,
+    read_stored_keys: Callable[[object, object], DataFrame],
+    append: Callable[[DataFrame], None],
+    key: Sequence[str] = MAIN_KEY,
+    order: Sequence[str] = (RUN_COL,),
+) -> None:
+    """The insert-if-absent rule for any store: append rows whose key is not stored, first by order.
+
+    read_stored_keys(lo, hi) returns the stored keys with datetime in [lo, hi]
+    (the time range of rows, found with one small aggregate), so a store only
+    has to serve that range; append writes the new rows.
+    """
+    lo, hi = rows.agg(F.min("datetime"), F.max("datetime")).first()
+    if lo is None:
+        return
+    append(new_rows_only(rows, read_stored_keys(lo, hi), key, order))
+
+
 def insert_if_absent(
     rows: DataFrame,
     table: MainTable,
@@ -121,15 +140,10 @@ def insert_if_absent(
     """Append the rows whose key the table lacks (first by order per key); skip the rest.
 
     Only stored rows inside the time range of the new rows are read for the key
-    check (one small aggregate finds the range). Running it again with the same
-    rows appends nothing.
+    check. Running it again with the same rows appends nothing.
     """
     spark = rows.sparkSession
-    lo, hi = rows.agg(F.min("datetime"), F.max("datetime")).first()
-    if lo is None:
-        return
-    stored = table.read(spark, lo, hi)
-    table.append(new_rows_only(rows, stored, key, order))
+    insert_new_rows(rows, lambda lo, hi: table.read(spark, lo, hi), table.append, key, order)
 
 
 @dataclass(frozen=True)
