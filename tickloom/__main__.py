@@ -46,14 +46,16 @@ def main(argv: list[str] | None = None) -> int:
     builder = SparkSession.builder.appName(f"tickloom-{args.job}")
     if args.master:
         builder = builder.master(args.master)
-    spark = configure(builder).getOrCreate()
+    existing = SparkSession.getActiveSession()
+    spark = existing or configure(builder).getOrCreate()
     result = found[args.job](spark, args.tables)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", True).csv(args.output)
     else:
         writer.parquet(args.output)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
