@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from tickloom.llm.tables import ship_package
 
@@ -208,30 +209,37 @@ def _read(df: DataFrame, tokenizer_path: str):
         return df.sparkSession.sparkContext.broadcast(f.read())
 
 
-def _adding(df: DataFrame, taken: str, *added: tuple[str, str]) -> str:
-    """df's schema with columns added; refuses to hide one of df's own."""
-    own = {c.lower() for c in df.columns}
-    if taken not in df.columns or any(name in own for name, _ in added):
-        raise ValueError(f"needs a column {taken} and none named {', '.join(name for name, _ in added)}")
-    fields = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema.fields]
-    return ", ".join([*fields, *(f"{name} {kind}" for name, kind in added)])
+def _without(df: DataFrame, *names: str) -> DataFrame:
+    """df without columns of these names, which results take."""
+    return df.drop(*[c for c in df.columns if c.lower() in names])
+
+
+def _schema(df: DataFrame, **added: T.DataType) -> T.StructType:
+    return T.StructType([*df.schema.fields, *(T.StructField(name, kind) for name, kind in added.items())])
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """docs with ids: each whole text's token ids, little-endian unsigned 32-bit. A NULL text has none."""
-    schema = _adding(docs, "text", ("ids", "binary"))
-    return docs.mapInArrow(_encoding(_read(docs, tokenizer_path)), schema)
+    """docs with ids: each whole text's token ids, little-endian unsigned 32-bit. A NULL text has none.
+
+    A column of docs named ids is replaced.
+    """
+    docs = _without(docs, "ids")
+    return docs.mapInArrow(_encoding(_read(docs, tokenizer_path)), _schema(docs, ids=T.BinaryType()))
 
 
 def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
-    """tokens with decoded: the text of each row's ids as the tokenizer gives it. NULL ids give NULL."""
-    schema = _adding(tokens, "ids", ("decoded", "string"))
-    return tokens.mapInArrow(_decoding(_read(tokens, tokenizer_path)), schema)
+    """tokens with decoded: the text of each row's ids as the tokenizer gives it. NULL ids give NULL.
+
+    A column of tokens named decoded is replaced.
+    """
+    tokens = _without(tokens, "decoded")
+    return tokens.mapInArrow(_decoding(_read(tokens, tokenizer_path)), _schema(tokens, decoded=T.StringType()))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """decode(encode(docs)) in one pass over the texts."""
-    schema = _adding(docs, "text", ("ids", "binary"), ("decoded", "string"))
+    docs = _without(docs, "ids", "decoded")
     tokenizer = _read(docs, tokenizer_path)
     there, back = _encoding(tokenizer), _decoding(tokenizer)
+    schema = _schema(docs, ids=T.BinaryType(), decoded=T.StringType())
     return docs.mapInArrow(lambda batches: back(there(batches)), schema)

@@ -192,13 +192,11 @@ def without_repeats(docs: DataFrame, passage: int = 400) -> DataFrame:
     cover each byte that lies in a string of passage bytes which also starts
     anywhere else in docs, judged on the texts as given. Overlapping occurrences
     count. kept joins the remaining bytes, which may split a character. A NULL text
-    is an empty one, and a text shorter than passage is kept whole.
+    is an empty one, and a text shorter than passage is kept whole. Columns of docs
+    named spans or kept are replaced.
     """
     if passage < 100:
         raise ValueError("a passage has at least 100 bytes")
-    taken = {"spans", "kept"} & {c.lower() for c in docs.columns}
-    if taken:
-        raise ValueError(f"docs already has {', '.join(sorted(taken))}")
     scratch = Scratch(docs.sparkSession, "repeated-passages")
     texts = docs.select("text", F.xxhash64("text").alias("text_hash")).where(F.octet_length("text") >= passage)
     ranks = [f"r{i}" for i in range(_BLOCKS)]
@@ -244,15 +242,16 @@ def without_repeats(docs: DataFrame, passage: int = 400) -> DataFrame:
     copies = docs.select(text_key("text").alias("key")).where(F.col("key.n") >= passage).groupBy("key").count()
     copies = copies.where("count > 1").select("key", F.lit(True).alias("copied"))
     changed = scratch.save(cut.join(copies, "key", "full"))
+    own = [docs[c] for c in docs.columns if c.lower() not in ("spans", "kept")]
     size = F.octet_length("text").cast("long")
     all_of_it = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end")))
     none = F.array().cast("array<struct<start:long,end:long>>")
     whole = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return (
-        docs.withColumn("key", text_key("text"))
+        docs.select(F.struct(*own).alias("doc"), "text", text_key("text").alias("key"))
         .join(changed, "key", "left")
         .select(
-            *[docs[c] for c in docs.columns],
+            "doc.*",
             F.when(F.col("copied"), all_of_it).otherwise(F.coalesce("spans", none)).alias("spans"),
             F.when(F.col("copied"), F.lit(b"")).otherwise(F.coalesce("rest", whole)).alias("kept"),
         )

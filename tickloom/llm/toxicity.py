@@ -18,6 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickloom.llm.tables import Scratch
 
@@ -141,7 +142,7 @@ def _reader(lexicon: tuple[tuple[str, float], ...]) -> _Reader:
 
 
 def _with_features(df: DataFrame, lexicon, columns: list[str]) -> DataFrame:
-    """The given columns of df with features, an array of doubles."""
+    """row, a struct of the given columns of df, and features, an array of doubles."""
     shared = df.sparkSession.sparkContext.broadcast(lexicon)
 
     def run(batches):
@@ -155,10 +156,11 @@ def _with_features(df: DataFrame, lexicon, columns: list[str]) -> DataFrame:
                 packed = pa.ListArray.from_arrays(
                     pa.array(range(0, values.size + 1, len(FEATURES)), pa.int32()), pa.array(values.ravel())
                 )
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), packed], [*columns, "features"])
+                yield pa.RecordBatch.from_arrays([part.column("row"), packed], ["row", "features"])
 
-    fields = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in columns)
-    return df.select(*columns, "text").mapInArrow(run, f"{fields}, features array<double>")
+    read = df.select(F.struct(*[df[c] for c in columns]).alias("row"), "text")
+    schema = T.StructType([read.schema["row"], T.StructField("features", T.ArrayType(T.DoubleType()))])
+    return read.mapInArrow(run, schema).withColumn("features", array_to_vector("features"))
 
 
 def _term_counts(batches):
@@ -202,17 +204,18 @@ class ToxicityModel:
     base: float
 
     def score(self, docs: DataFrame, columns: list[str]) -> DataFrame:
-        """The given columns of docs and score, the chance that the text is toxic. A NULL text is an empty one."""
+        """The given columns of docs (none named score) and score, the chance that the text is toxic.
+
+        A NULL text is an empty one.
+        """
         if self.trees is None:
             return docs.select(*columns, F.lit(self.base).alias("score"))
-        found = self.trees.transform(
-            _with_features(docs, self.lexicon, columns).withColumn("features", array_to_vector("features"))
-        )
+        found = self.trees.transform(_with_features(docs, self.lexicon, columns))
         found = found.withColumn("margin", vector_to_array("probability")[1])
         found = self.calibration.transform(found)
         # The margin keeps texts of one calibrated step in order.
         score = F.least(F.greatest(0.99 * F.col("chance") + 0.01 * F.col("margin"), F.lit(0.0)), F.lit(1.0))
-        return found.select(*columns, score.alias("score"))
+        return found.select("row.*", score.alias("score"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> ToxicityModel:
@@ -234,8 +237,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -
     # A quarter of the texts is left for calibration.
     held = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(4)) == 0
     lexicon = _lexicon(learn.where(~held))
-    ready = _with_features(learn, lexicon, ["doc_id", "toxic"]).withColumn("features", array_to_vector("features"))
-    ready = scratch.save(ready.withColumn("label", F.col("toxic").cast("double")).coalesce(2))
+    ready = _with_features(learn, lexicon, ["doc_id", "toxic"])
+    ready = scratch.save(ready.select("row.doc_id", F.col("row.toxic").cast("double").alias("label"), "features"))
+    ready = ready.coalesce(2)
     trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=1, maxBins=64).fit(ready.where(~held))
     seen = trees.transform(ready.where(held)).withColumn("margin", vector_to_array("probability")[1])
     if seen.select("label").distinct().count() < 2:
