@@ -219,7 +219,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 2, similarity: float =
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", i * width + 1, width)) for i in range(BANDS)])
     banded = nodes.select("node", F.posexplode(keys).alias("band", "bucket"))
     firsts = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("size"))
-    shared = scratch.save(banded.join(firsts.where("size > 1"), "bucket"))
+    # A table of its own, so that the join can split a crowded bucket.
+    firsts = scratch.save(firsts.where("size > 1"))
+    shared = scratch.save(banded.join(firsts, "bucket"))
 
     described = nodes.select("node", "n_shingles", "sketch")
 
