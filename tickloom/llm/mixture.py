@@ -87,10 +87,10 @@ def mix_sources(
     scratch = Scratch(docs.sparkSession, "mixture")
     levels = levels or [text_domain(), F.col("lang"), F.col("source")]
     size = text_tokens() if tokens is None else tokens
-    path = F.array(*[F.coalesce(c.cast("string"), F.lit("")) for c in levels])
-    own = [docs[c] for c in docs.columns if c.lower() != "epoch"]
-    known = docs.select(F.struct(*own).alias("doc"), path.alias("leaf"), size.alias("tokens"))
-    known = scratch.save(known.withColumn("row", F.monotonically_increasing_id()))
+    leaf = F.array(*[F.coalesce(c.cast("string"), F.lit("")) for c in levels])
+    # A row's place in the random order follows from what it holds, so each pass over docs finds the same.
+    content = F.xxhash64(F.lit(seed), *[docs[f.name] for f in docs.schema if "map<" not in f.dataType.simpleString()])
+    known = scratch.save(docs.select(leaf.alias("leaf"), size.alias("tokens"), content.alias("content")))
     leaves = known.groupBy("leaf").agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows"))
     leaves = leaves.limit(MAX_LEAVES + 1).collect()
     if len(leaves) > MAX_LEAVES:
@@ -99,29 +99,33 @@ def mix_sources(
     total = sum(held.values()) if budget is None else budget
     parts = share_budget({k: n * max_epochs for k, n in held.items()}, weights, total)
     plan = [
-        (list(k), int(parts[k] // n), int(parts[k] % n), int(r["rows"] // _BIN_ROWS + 1))
+        (r["leaf"], int(part // r["tokens"]), int(part % r["tokens"]), int(r["rows"] // _BIN_ROWS + 1))
         for r in leaves
-        for k, n in [(tuple(r["leaf"]), r["tokens"])]
+        for part in [parts[tuple(r["leaf"])]]
     ]
     plan = docs.sparkSession.createDataFrame(plan, "leaf array<string>, whole int, rest long, bins long")
 
     # The prefix of the last epoch: whole bins of the random order, then rows of the bin where it ends.
-    rows = known.select("row", "leaf", "tokens").join(F.broadcast(plan), "leaf")
-    rows = rows.withColumn("order", F.xxhash64(F.lit(seed), "whole", "row"))
+    order = F.xxhash64("content", "whole")
+    rows = known.join(F.broadcast(plan), "leaf").withColumn("order", order)
     # Bins are equal ranges of the order's upper 32 bits.
     upper = F.shiftright("order", 32) + F.lit(1 << 31)
     rows = rows.withColumn("bin", F.floor(upper * F.col("bins") / F.lit(float(1 << 32))))
-    bins = rows.groupBy("leaf", "bin").agg(F.sum("tokens").alias("in_bin"))
+    bins = rows.groupBy("leaf", "bin", "rest").agg(F.sum("tokens").alias("in_bin"), F.max("order").alias("order"))
     so_far = F.sum("in_bin").over(Window.partitionBy("leaf").orderBy("bin"))
-    bins = scratch.save(bins.select("leaf", "bin", (so_far - F.col("in_bin")).alias("before"), so_far.alias("after")))
-    rows = rows.join(bins, ["leaf", "bin"])
-    in_order = Window.partitionBy("leaf", "bin").orderBy("order", "row")
-    last = rows.where((F.col("before") < F.col("rest")) & (F.col("after") > F.col("rest")))
-    last = last.withColumn("reached", F.col("before") + F.sum("tokens").over(in_order))
-    taken = rows.where(F.col("after") <= F.col("rest")).select("row", "whole")
-    taken = taken.union(last.where(F.col("reached") <= F.col("rest")).select("row", "whole"))
-    times = known.join(F.broadcast(plan.select("leaf", "whole")), "leaf").join(
-        taken.select("row", F.lit(1).alias("more")), "row", "left"
-    )
-    times = times.withColumn("times", F.col("whole") + F.coalesce("more", F.lit(0))).where("times > 0")
-    return times.select("doc", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("epoch")).select("doc.*", "epoch")
+    bins = scratch.save(bins.withColumn("after", so_far).withColumn("before", F.col("after") - F.col("in_bin")))
+    ending = bins.where((F.col("before") < F.col("rest")) & (F.col("after") > F.col("rest")))
+    # Equal rows share a place and are taken together.
+    reached = F.col("before") + F.sum("tokens").over(Window.partitionBy("leaf").orderBy("order"))
+    last = rows.join(ending.select("leaf", "bin", "before"), ["leaf", "bin"]).withColumn("reached", reached)
+    taken = bins.where(F.col("after") <= F.col("rest")).select("leaf", "order")
+    taken = taken.union(last.where(F.col("reached") <= F.col("rest")).select("leaf", "order"))
+    # One row for each leaf, of which there are at most MAX_LEAVES.
+    plan = plan.join(taken.groupBy("leaf").agg(F.max("order").alias("until")), "leaf", "left")
+    plan = scratch.save(plan.select("leaf", "whole", "until"))
+
+    own = [docs[c] for c in docs.columns if c.lower() != "epoch"]
+    out = docs.select(F.struct(*own).alias("doc"), leaf.alias("leaf"), content.alias("content"))
+    times = F.col("whole") + F.when(order <= F.col("until"), 1).otherwise(0)
+    out = out.join(F.broadcast(plan), "leaf").withColumn("times", times).where("times > 0")
+    return out.select("doc", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("epoch")).select("doc.*", "epoch")
