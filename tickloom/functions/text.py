@@ -58,6 +58,11 @@ def all_digits(c: str | Column, n: int) -> Column:
     return (F.length(c) == F.lit(n)) & (F.translate(c, "0123456789", "") == F.lit(""))
 
 
+def only_holds(c: str | Column, characters: str) -> Column:
+    """True when every character of the text is one of the given ones (NULL when the text is NULL)."""
+    return F.translate(_col(c), characters, "") == F.lit("")
+
+
 def strip_white_space(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space (spaces, tabs, U+3000, ...).
 
@@ -70,8 +75,9 @@ def strip_white_space(c: str | Column) -> Column:
 def csv_field_count(line: str | Column) -> Column:
     """Number of comma-separated fields in a CSV line, honouring double-quoted fields.
 
-    Quoted sections (with doubled quotes inside) are removed before the commas are
-    counted, so a comma inside quotes does not split a field.
+    Quoted fields (with doubled quotes inside) are removed before the commas are
+    counted, so a comma inside them does not split a field. A quote after a field's
+    first character is an ordinary one.
     """
-    unquoted = F.regexp_replace(_col(line), r'"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(_col(line), r'(^|,)"(?:[^"]|"")*"', "$1")
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1

@@ -68,10 +68,10 @@ def parse_event_time(
     t = present_or_null(txn_time)
     if (date_format, time_format) != (DEFAULT_DATE_FORMAT, DEFAULT_TIME_FORMAT):
         # Read the text as a UTC instant and take its UTC wall clock: no
-        # daylight-saving gap or overlap can shift it.
+        # daylight-saving gap or overlap can shift it, whatever the session's zone.
         text = F.concat(d, F.lit(" "), t, F.lit(" +0000"))
         instant = F.try_to_timestamp(text, F.lit(f"{date_format} {time_format} xx"))
-        return F.convert_timezone(None, F.lit("UTC"), instant)
+        return _utc_wall_clock(instant)
     shaped = all_digits(d, 8) & all_digits(t, 6) & (F.substring(t, 5, 2) < F.lit("60"))
 
     def part(s: Column, pos: int, n: int) -> Column:
@@ -89,10 +89,16 @@ def parse_event_time(
     return F.when(shaped, made)
 
 
+def _utc_wall_clock(instant: Column) -> Column:
+    """An instant's wall-clock time in UTC, counted from 1970 so that the session's zone has no part in it."""
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def to_local_time(instant: str | Column, tz: str = "UTC") -> Column:
     """Wall-clock time (TIMESTAMP_NTZ) of a zoned instant in zone tz.
 
     Independent of the session time zone; NULL stays NULL.
     """
     instant = F.col(instant) if isinstance(instant, str) else instant
-    return F.convert_timezone(None, F.lit(tz), instant.cast("timestamp"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), _utc_wall_clock(instant.cast("timestamp")))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tickloom.config import RUN_COL
 from tickloom.functions.names import member_name, run_date_from_name
 from tickloom.functions.text import MISSING_TOKENS, WHITE_SPACE, is_present, present_or_null, strip_white_space
+from tickloom.functions.text import only_holds
 from tickloom.functions.time import DEFAULT_DATE_FORMAT, DEFAULT_TIME_FORMAT, parse_event_time
 from tickloom.operators.ordering import numbered_within
 
@@ -51,11 +52,12 @@ def parse_tick_lines(
     times are read in date_format and time_format (default yyyyMMdd, HHmmss).
     """
     price_text = present_or_null("price")
-    price_num = price_text.try_cast("double")
+    # Only digits, signs, points and blanks: a cast alone also takes "5F", "inf" or "0x1p3".
+    price_num = F.when(only_holds(price_text, "0123456789+-. "), price_text).try_cast("double")
     volume_text = present_or_null("volume")
     # Spark's strict cast takes an optional sign and digits, with surrounding
     # blanks, and rejects decimals such as 1.0.
-    volume_num = volume_text.try_cast("bigint")
+    volume_num = F.when(only_holds(volume_text, "0123456789+- "), volume_text).try_cast("bigint")
     cid = strip_white_space(present_or_null("commodity_id"))
     exp = strip_white_space(present_or_null("expired_date"))
     has_time = is_present("txn_date") & is_present("txn_time")
@@ -67,7 +69,7 @@ def parse_tick_lines(
         txn_dt.alias("txn_dt"),
         cid.alias("commodity_id"),
         exp.alias("expired_date"),
-        F.when(~F.isnan(price_num), price_num).alias("price"),
+        price_num.alias("price"),
         volume_num.alias("volume"),
         volume_num.isNull().alias("bad_volume"),
         (price_text.isNotNull() & price_num.isNull()).alias("bad_price"),

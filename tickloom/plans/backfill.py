@@ -26,14 +26,11 @@ from tickloom.schemas import STAGE
 from tickloom.sources.tables import STAGE_COLUMNS, LoadLedger, MainTable, insert_if_absent, main_after_insert_sql
 
 
-def _file_names(dates: list[date]) -> list[str]:
-    return [f"Daily_{d:%Y_%m_%d}.csv" for d in dates]
-
-
 def write_stage_runs(bars: DataFrame, stage_path: str) -> None:
     """Write bars into the stage, replacing only the run-date partitions they contain."""
     (
         bars.select(*STAGE_COLUMNS)
+        .hint("rebalance", RUN_COL)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(RUN_COL)
@@ -67,7 +64,7 @@ def range_backfill(
     size = runs_per_batch or max(len(todo), 1)
     for start in range(0, len(todo), size):
         batch = todo[start : start + size]
-        part = lines.where(F.col("source_file").isin(_file_names(batch)))
+        part = lines.where(run_date_from_name("source_file").isin(batch))
         write_stage_runs(ohlcv_bars(clean_ticks(part)), stage_path)
         stage = spark.read.schema(STAGE).parquet(stage_path).where(F.col(RUN_COL).isin(batch))
         insert_if_absent(front_month_series(stage), main)

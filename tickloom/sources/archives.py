@@ -87,7 +87,9 @@ def unzip_archives(archives: DataFrame, encoding: str = "big5", batch_lines: int
     further line. Other members are ignored. A non-ZIP archive, a missing member
     or undecodable bytes fail the job.
     """
-    return archives.select("path", "content").mapInPandas(_unzip_lines_fn(encoding, batch_lines), CSV_LINES)
+    # Archives often arrive in one partition: deal them out before they are opened.
+    n = archives.sparkSession.sparkContext.defaultParallelism
+    return archives.select("path", "content").repartition(n).mapInPandas(_unzip_lines_fn(encoding, batch_lines), CSV_LINES)
 
 
 def _fetch_fn(base_url: str, landing_dir: str, on_missing: str, extract: bool):
@@ -95,6 +97,7 @@ def _fetch_fn(base_url: str, landing_dir: str, on_missing: str, extract: bool):
         import io
         import urllib.error
         import urllib.request
+        import uuid
         import zipfile
 
         import pandas as pd
@@ -108,13 +111,14 @@ def _fetch_fn(base_url: str, landing_dir: str, on_missing: str, extract: bool):
         landing_fs.create_dir(landing_root, recursive=True)
 
         def land(name: str, data: bytes) -> str:
-            target = f"{landing_root}/{name}"
-            with landing_fs.open_output_stream(target) as out:
+            # Under a hidden name until it is complete, so that no reader takes half a file.
+            target, partial = f"{landing_root}/{name}", f"{landing_root}/.{name}.{uuid.uuid4().hex}"
+            with landing_fs.open_output_stream(partial) as out:
                 out.write(data)
+            landing_fs.move(partial, target)
             return target
 
         for pdf in batches:
-            rows = []
             for run_date, name in zip(pdf["run_date"], pdf["archive_name"]):
                 url = base_url.rstrip("/") + "/" + name
                 try:
@@ -148,9 +152,8 @@ def _fetch_fn(base_url: str, landing_dir: str, on_missing: str, extract: bool):
                             land(base, zf.read(n))
                     row["csv_name"] = member
                     row["csv_bytes"] = zf.read(member)
-                rows.append(row)
-            cols = ["run_date", "archive_name", "path", "content"] + (["csv_name", "csv_bytes"] if extract else [])
-            yield pd.DataFrame(rows, columns=cols)
+                # One archive at a time leaves the task.
+                yield pd.DataFrame([row])
 
     return fetch
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.config import MAIN_KEY
 from tickloom.operators.contracts import front_month_series
-from tickloom.sources.tables import MAIN_COLUMNS, STAGE_COLUMNS, insert_new_rows
+from tickloom.sources.tables import MAIN_COLUMNS, STAGE_COLUMNS, insert_new_rows, wall_clock
 
 
 def jdbc_replace_stage(bars: DataFrame, url: str, table: str, properties: dict[str, str], partitions: int = 8) -> None:
@@ -49,7 +49,7 @@ def jdbc_insert_if_absent(
         return (
             spark.read.jdbc(url, main_table, properties=properties)
             .select(*MAIN_KEY)
-            .where(F.col("datetime").between(F.lit(lo), F.lit(hi)))
+            .where(F.col("datetime").between(wall_clock(lo), wall_clock(hi)))
         )
 
     def append(new: DataFrame) -> None:

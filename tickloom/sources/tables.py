@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.config import MAIN_KEY, MEASURE_COLS, RUN_COL
@@ -27,17 +28,24 @@ _PART = "trade_date"
 def replace_stage(bars: DataFrame, path: str) -> DataFrame:
     """Empty the stage table at path and refill it with bars; return the table read back.
 
-    Spark's overwrite removes the old files before the new ones are committed, so
-    a reader sees the old rows, no rows, or the new rows, never a mix. The table
-    is partitioned by run date, so each later step can prune to its runs.
+    The new rows are first written beside it, so a malformed row fails the load while
+    the old stage still stands. Spark's overwrite then removes the old files before
+    the new ones are committed. The table is partitioned by run date, so each later
+    step can prune to its runs, and rows are gathered by run date first, so the
+    number of files follows the runs and their size.
     """
+    spark = bars.sparkSession
+    ready = fs.fresh_child(path.rstrip("/").rpartition("/")[0] or path, "stage-ready")
+    bars.select(*STAGE_COLUMNS).write.parquet(ready)
     (
-        bars.select(*STAGE_COLUMNS)
+        read_stage(spark, ready)
+        .hint("rebalance", RUN_COL)
         .write.mode("overwrite")
         .partitionBy(RUN_COL)
         .parquet(path)
     )
-    return read_stage(bars.sparkSession, path)
+    fs.remove_own(spark, ready)
+    return read_stage(spark, path)
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
@@ -61,6 +69,11 @@ def new_rows_only(
     return first.join(stored.select(*key), list(key), "left_anti")
 
 
+def wall_clock(t: datetime) -> Column:
+    """A literal of a wall-clock time. From text: a datetime would become an instant in the machine's zone."""
+    return F.lit(str(t)).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class MainTable:
     """The stored continuous series: Parquet folders of rows that are never updated.
@@ -83,7 +96,7 @@ class MainTable:
         if fs.has_data_files(spark, self.path):
             own = spark.read.parquet(self.path)
             if lo is not None:
-                own = own.where(F.col(_PART).between(F.to_date(F.lit(lo)), F.to_date(F.lit(hi))))
+                own = own.where(F.col(_PART).between(*[wall_clock(t).cast("date") for t in (lo, hi)]))
             parts.append(own.select(*[F.col(c).cast(MAIN[c].dataType) for c in MAIN_COLUMNS]))
         if not parts:
             return spark.createDataFrame([], MAIN)
@@ -91,7 +104,7 @@ class MainTable:
         for p in parts[1:]:
             out = out.unionByName(p)
         if lo is not None:
-            out = out.where(F.col("datetime").between(F.lit(lo), F.lit(hi)))
+            out = out.where(F.col("datetime").between(wall_clock(lo), wall_clock(hi)))
         return out
 
     def append(self, rows: DataFrame) -> None:

@@ -48,6 +48,8 @@ def archive_stream_load(
     stop, with the same checkpoint_dir to pick up newly landed archives only.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("pathGlobFilter", "Daily_*.zip")
+    # By default a file a week older than the newest one is passed over for good.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(landing_dir)

@@ -1,8 +1,8 @@
 """Where jobs keep tables they write between steps.
 
 On a cluster this is the shared folder named by ``spark.checkpoint.dir``; it is
-read from the session and never replaced. Only a local session with no such
-setting gets a private temporary folder, so tests and notebooks run as is.
+read from the session and never replaced, like a folder given by
+``setCheckpointDir``. Only a local session with neither gets a private temporary folder, so tests and notebooks run as is.
 """
 
 from __future__ import annotations
@@ -17,12 +17,17 @@ _LOCAL_FALLBACK: dict[int, str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder, or a private temporary one for a local session without it."""
+    """The cluster's checkpoint folder, else the one the session was given in code.
+
+    A local session with neither gets a private temporary one.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
     if root:
         return root
+    if own := spark.sparkContext.getCheckpointDir():
+        return own
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
