@@ -219,7 +219,7 @@ def _schema(df: DataFrame, **added: T.DataType) -> T.StructType:
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """docs with ids: each whole text's token ids, little-endian unsigned 32-bit. A NULL text has none.
+    """docs with ids: each whole text's token ids, little-endian unsigned 32-bit. A NULL text is an empty one.
 
     A column of docs named ids is replaced.
     """
