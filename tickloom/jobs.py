@@ -311,7 +311,8 @@ def insert_if_absent(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main table after appending the staged front-month rows whose key is new."""
     job = new_job_dir(spark, "insert")
     main = _main_table(spark, base_dir, job)
-    sources.insert_if_absent(ops.front_month_series(_stage(spark, base_dir)), main)
+    stage = _stage(spark, base_dir)
+    sources.insert_if_absent(ops.front_month_series(stage), main, source=stage)
     return main.read(spark)
 
 

@@ -8,8 +8,8 @@ emits the empty buckets in between. A window partition holds one product's bars
 of one run, which the run's time span bounds however many ticks there are.
 
 Open and close follow trade time, then file order. They are ``min_by``/``max_by``
-over one BIGINT that packs the tick's offset inside its bucket (microseconds)
-above its line number, which keeps the aggregate a hash aggregate.
+over one number that packs the tick's time of day above its line number, which
+keeps the aggregate a hash aggregate.
 """
 
 from __future__ import annotations
@@ -21,40 +21,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.config import BAR_KEYS, DEFAULT_BAR_WIDTH, MEASURE_COLS, PRICE_COLS, RUN_COL
-from tickloom.functions.time import bar_interval, bar_start, bar_width_seconds
+from tickloom.functions.time import bar_interval, bar_start
 from tickloom.operators.ticks import CLEAN_TICKS_SQL
 
+# The second of the day takes 17 bits of a BIGINT, which leaves these for the line number.
+_LINE_BITS = 46
 
 
-def _order_key(every: str | timedelta) -> Column:
-    """BIGINT ordering ticks in a bucket by (txn_dt, line_no); NULL for unpriced ticks."""
-    width_us = bar_width_seconds(every) * 1_000_000
-    line_bits = 63 - width_us.bit_length()
-    limit = 1 << line_bits
-    # Buckets divide a day, so the offset inside one is the time of day modulo
-    # the width; computed from the wall-clock fields, with no time-zone step.
-    ts = F.col("txn_dt")
-    of_day_us = (F.hour(ts) * F.lit(3600) + F.minute(ts) * F.lit(60)).cast("bigint") * F.lit(1_000_000) + (
-        F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)
-    ).cast("bigint")
-    offset_us = F.pmod(of_day_us, F.lit(width_us))
-    line = F.col("line_no")
-    line_checked = F.when(
-        (line >= F.lit(0)) & (line < F.lit(limit)), line
-    ).otherwise(F.raise_error(F.lit(f"line_no outside [0, 2^{line_bits}) for this bar width")).cast("bigint"))
-    packed = offset_us * F.lit(limit) + line_checked
-    return F.when(F.col("price").isNotNull(), packed)
+def _order_key(subsecond: bool) -> Column:
+    """Number ordering ticks in a bucket by (txn_dt, line_no); NULL for unpriced ticks.
 
-
-def _bucketed(ticks: DataFrame, every: str | timedelta) -> tuple[DataFrame, Column]:
-    b = ticks.withColumn("datetime", bar_start("txn_dt", every))
-    return b, _order_key(every)
+    Buckets divide a day, so the time of day orders the ticks of one; it is computed
+    from the wall-clock fields, with no time-zone step.
+    """
+    ts, line = F.col("txn_dt"), F.col("line_no")
+    second = F.second(ts)
+    of_day = (F.hour(ts) * F.lit(3600) + F.minute(ts) * F.lit(60) + second).cast("bigint")
+    fraction = F.extract(F.lit("SECOND"), ts) - second
+    ordered = (line >= F.lit(0)) & (line < F.lit(1 << _LINE_BITS))
+    if subsecond:
+        micros = of_day * F.lit(1_000_000) + (fraction * F.lit(1_000_000)).cast("bigint")
+        packed = micros.cast("decimal(12,0)") * F.lit(1 << _LINE_BITS).cast("decimal(15,0)") + line.cast("decimal(15,0)")
+    else:
+        ordered &= fraction == F.lit(0)
+        packed = of_day * F.lit(1 << _LINE_BITS) + line
+    problem = f"a tick has a line_no outside [0, 2^{_LINE_BITS}), or a fraction of a second without subsecond=True"
+    checked = F.when(ordered, packed).otherwise(F.raise_error(F.lit(problem)).cast("bigint"))
+    return F.when(F.col("price").isNotNull(), checked)
+
+
+def _bucketed(ticks: DataFrame, every: str | timedelta) -> DataFrame:
+    return ticks.withColumn("datetime", bar_start("txn_dt", every))
 
 
 def time_bucket(ticks: DataFrame, keys: Sequence[str] = BAR_KEYS, every: str | timedelta = DEFAULT_BAR_WIDTH) -> DataFrame:
     """One row per run, contract and bucket holding ticks: ticks and priced_ticks counts."""
-    b, _ = _bucketed(ticks, every)
-    return b.groupBy(keys[0], "datetime", *keys[1:]).agg(
+    return _bucketed(ticks, every).groupBy(keys[0], "datetime", *keys[1:]).agg(
         F.count(F.lit(1)).alias("ticks"), F.count("price").alias("priced_ticks")
     )
 
@@ -64,14 +66,17 @@ def bucket_measures(
     keys: Sequence[str] = BAR_KEYS,
     every: str | timedelta = DEFAULT_BAR_WIDTH,
     measures: Sequence[str] = MEASURE_COLS,
+    subsecond: bool = False,
 ) -> DataFrame:
     """Measures of each traded bucket in one aggregate: open, high, low, close, volume.
 
     Open and close are the prices of the first and last priced ticks by txn_dt,
     then line_no; high and low ignore missing prices; volume sums every tick.
     Prices are NULL when no tick of the bucket has one. Empty buckets give no row.
+    Trade times are whole seconds; ticks with fractions need subsecond, which
+    orders them by a wider and slower number.
     """
-    b, k = _bucketed(ticks, every)
+    b, k = _bucketed(ticks, every), _order_key(subsecond)
     exprs = {
         "open_price": F.min_by("price", k).alias("open_price"),
         "high_price": F.max("price").alias("high_price"),
@@ -198,6 +203,7 @@ def ohlcv_bars(
     keys: Sequence[str] = BAR_KEYS,
     every: str | timedelta = DEFAULT_BAR_WIDTH,
     max_span: timedelta | None = None,
+    subsecond: bool = False,
 ) -> DataFrame:
     """Gap-filled bars: every bucket from a series' first tick to its last.
 
@@ -206,8 +212,8 @@ def ohlcv_bars(
     bucket's four prices, each on its own, with volume 0. Prices before a series'
     first price stay NULL. Each (run, contract) series stands alone.
     """
-    sparse = bucket_measures(ticks, keys, every)
-    w = _series_window(keys)
+    sparse = bucket_measures(ticks, keys, every, subsecond=subsecond)
+    w =_series_window(keys)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = _cluster_by_product(sparse, keys).select(
         *keys,

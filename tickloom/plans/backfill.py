@@ -62,12 +62,15 @@ def range_backfill(
     # One row per run date: small however many ticks the range holds.
     todo = sorted(r[RUN_COL] for r in runs.collect() if r[RUN_COL] not in done)
     size = runs_per_batch or max(len(todo), 1)
+    if len(todo) > size:
+        # A malformed tick of a later batch must fail the load before the first one is stored.
+        clean_ticks(lines.where(run_date_from_name("source_file").isin(todo))).count()
     for start in range(0, len(todo), size):
         batch = todo[start : start + size]
         part = lines.where(run_date_from_name("source_file").isin(batch))
         write_stage_runs(ohlcv_bars(clean_ticks(part)), stage_path)
         stage = spark.read.schema(STAGE).parquet(stage_path).where(F.col(RUN_COL).isin(batch))
-        insert_if_absent(front_month_series(stage), main)
+        insert_if_absent(front_month_series(stage), main, source=stage)
         if after_append is not None:
             after_append(batch)
         if ledger is not None:

@@ -67,7 +67,7 @@ def load_main(stage: DataFrame, main: MainTable) -> DataFrame:
     Earliest run wins among runs giving the same new key; stored rows are never
     updated. Returns the main table afterwards.
     """
-    insert_if_absent(front_month_series(stage), main)
+    insert_if_absent(front_month_series(stage), main, source=stage)
     return main.read(stage.sparkSession)
 
 

@@ -112,7 +112,11 @@ def _fetch_fn(base_url: str, landing_dir: str, on_missing: str, extract: bool):
 
         def land(name: str, data: bytes) -> str:
             # Under a hidden name until it is complete, so that no reader takes half a file.
-            target, partial = f"{landing_root}/{name}", f"{landing_root}/.{name}.{uuid.uuid4().hex}"
+            target = f"{landing_root}/{name}"
+            folder, _, base = target.rpartition("/")
+            if "/" in name:
+                landing_fs.create_dir(folder, recursive=True)
+            partial = f"{folder}/.{base}.{uuid.uuid4().hex}"
             with landing_fs.open_output_stream(partial) as out:
                 out.write(data)
             landing_fs.move(partial, target)
@@ -147,9 +151,10 @@ def _fetch_fn(base_url: str, landing_dir: str, on_missing: str, extract: bool):
                     if member not in names:
                         raise ValueError(f"archive {url} has no member {member}")
                     for n in names:
-                        base = n.rsplit("/", 1)[-1]
-                        if base and base not in (".", "..") and not n.endswith("/"):
-                            land(base, zf.read(n))
+                        # Members keep their folders, and none can leave the landing folder.
+                        parts = [p for p in n.split("/") if p not in ("", ".", "..")]
+                        if parts and not n.endswith("/"):
+                            land("/".join(parts), zf.read(n))
                     row["csv_name"] = member
                     row["csv_bytes"] = zf.read(member)
                 # One archive at a time leaves the task.

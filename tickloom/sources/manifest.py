@@ -38,9 +38,18 @@ def run_manifest(runs: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def match_archives(manifest: DataFrame, archives: DataFrame) -> DataFrame:
-    """Manifest rows joined with the landed archive whose path ends in their archive name."""
+    """Manifest rows joined with the landed archive whose path ends in their archive name.
+
+    Two landed archives of one run date fail the job, as both would add to its volumes.
+    """
     named = archives.withColumn("archive_name", archive_file_name("path"))
-    return manifest.join(named, "archive_name", "inner")
+    landed = named.groupBy("archive_name").agg(F.count(F.lit(1)).alias("_landed"))
+    # The message names the manifest's date, so only dates that are to be loaded are judged.
+    twice = F.concat(F.lit("more than one archive landed for run date "), F.col(RUN_COL).cast("string"))
+    once = manifest.join(landed, "archive_name").where(
+        F.when(F.col("_landed") > 1, F.raise_error(twice)).otherwise(F.lit(True))
+    )
+    return once.drop("_landed").join(named, "archive_name", "inner")
 
 
 def missing_archives(runs: DataFrame, archives: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -131,14 +131,17 @@ def insert_new_rows(
     append: Callable[[DataFrame], None],
     key: Sequence[str] = MAIN_KEY,
     order: Sequence[str] = (RUN_COL,),
+    source: DataFrame | None = None,
 ) -> None:
     """The insert-if-absent rule for any store: append rows whose key is not stored, first by order.
 
     read_stored_keys(lo, hi) returns the stored keys with datetime in [lo, hi]
     (the time range of rows, found with one small aggregate), so a store only
-    has to serve that range; append writes the new rows.
+    has to serve that range; append writes the new rows. source, if given, is a
+    table with at least the times of rows that is cheaper to take the range from,
+    such as the one rows are computed from.
     """
-    lo, hi = rows.agg(F.min("datetime"), F.max("datetime")).first()
+    lo, hi = (rows if source is None else source).agg(F.min("datetime"), F.max("datetime")).first()
     if lo is None:
         return
     append(new_rows_only(rows, read_stored_keys(lo, hi), key, order))
@@ -149,14 +152,16 @@ def insert_if_absent(
     table: MainTable,
     key: Sequence[str] = MAIN_KEY,
     order: Sequence[str] = (RUN_COL,),
+    source: DataFrame | None = None,
 ) -> None:
     """Append the rows whose key the table lacks (first by order per key); skip the rest.
 
-    Only stored rows inside the time range of the new rows are read for the key
-    check. Running it again with the same rows appends nothing.
+    Only stored rows inside the time range of the new rows (or of source, which
+    must hold their times) are read for the key check. Running it again with the
+    same rows appends nothing.
     """
     spark = rows.sparkSession
-    insert_new_rows(rows, lambda lo, hi: table.read(spark, lo, hi), table.append, key, order)
+    insert_new_rows(rows, lambda lo, hi: table.read(spark, lo, hi), table.append, key, order, source)
 
 
 @dataclass(frozen=True)
