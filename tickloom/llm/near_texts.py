@@ -11,14 +11,16 @@ they share elements.
    bucket's first node; the likelihood of the two sketches given both set sizes
    drops pairs that are clearly too far apart, and whole sets decide the rest.
 3. Where a bucket still holds several components, every node outside its main
-   component meets every node of the others, in blocks, the same way. So a link
-   is missed only if no band agrees, which at the threshold has a chance of less
-   than one in a million, and groups of copies are never expanded into all pairs.
+   component meets every node of the others, in blocks that carry the whole sets,
+   and only links leave the task: one for each component a node is linked with. So
+   a link between components is missed only if no band agrees, which at the
+   threshold has a chance of less than one in a million, and groups of copies are
+   never expanded into all pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +31,9 @@ BANDS = 36
 BAND_REGISTERS = 5
 SKETCH_BASE = 1.001
 SKETCH_RATE = 20.0
+# Nodes of a block, and elements of their sets together.
 BLOCK = 1000
+BLOCK_ELEMENTS = 2_000_000
 
 _REGISTERS = BANDS * BAND_REGISTERS
 
@@ -143,7 +147,11 @@ def _likely(similarity: float):
 
 
 def _across(similarity: float):
-    """Likely pairs of two blocks of a bucket, in different components, whose first common band is this one."""
+    """Links of one block's nodes with another's, one for each node and other component.
+
+    A pair is judged in the first band that it shares.
+    """
+    percent = round(similarity * 100)
 
     def run(left, right):
         import numpy as np
@@ -154,13 +162,21 @@ def _across(similarity: float):
             u, v = (np.frombuffer(b"".join(x["sketch"]), "<u2").reshape(len(x), -1) for x in (left, right))
             ids, parts, sizes = right["node"].to_numpy(), right["component"].to_numpy(), right["n_shingles"].to_numpy()
             main = right["main"].to_numpy()
+            # Each element's place in a list of all, so that marks on the list count what a set shares with many.
+            listed, places = np.unique(np.frombuffer(b"".join(right["elements"]), np.uint64), return_inverse=True)
+            starts = np.cumsum(sizes) - sizes
             for i, row in enumerate(left.itertuples(index=False)):
                 # Two nodes outside the main component meet once.
                 at = np.flatnonzero((parts != row.component) & (main | (ids > row.node)))
                 at = at[may_reach(u[i][None], v[at], row.n_shingles, sizes[at], similarity)]
                 same = (v[at] == u[i]).reshape(len(at), BANDS, BAND_REGISTERS).all(2)
                 at = at[same.argmax(1) == row.band]
-                found.append(np.stack([np.full(len(at), row.node), ids[at]], 1))
+                if len(at):
+                    marks = np.isin(listed, np.frombuffer(row.elements, np.uint64), assume_unique=True)
+                    shared = np.add.reduceat(marks[places], starts, dtype=np.int64)[at]
+                    at = at[100 * shared >= percent * (row.n_shingles + sizes[at] - shared)]
+                    at = at[np.unique(parts[at], return_index=True)[1]]
+                    found.append(np.stack([np.full(len(at), row.node), ids[at]], 1))
         return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
 
     return run
@@ -217,10 +233,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 2, similarity: float =
     nodes = scratch.save(nodes)
     width = 2 * BAND_REGISTERS
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", i * width + 1, width)) for i in range(BANDS)])
-    banded = nodes.select("node", F.posexplode(keys).alias("band", "bucket"))
+    banded = nodes.select("node", "n_shingles", F.posexplode(keys).alias("band", "bucket"))
     firsts = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("size"))
     # A table of its own, so that the join can split a crowded bucket.
-    firsts = scratch.save(firsts.where("size > 1"))
+    firsts = scratch.save(firsts.where("size > 1").select("bucket", "first"))
     shared = scratch.save(banded.join(firsts, "bucket"))
 
     described = nodes.select("node", "n_shingles", "sketch")
@@ -255,28 +271,38 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 2, similarity: float =
     placed = shared.where("node != first").join(found.withColumnRenamed("id", "node"), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
-    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    held = [F.count(F.lit(1)).alias("nodes"), F.sum("n_shingles").alias("elements")]
+    parts = placed.groupBy("bucket", "component").agg(*held)
+    largest = F.max_by(F.struct("component", "nodes", "elements"), F.struct("nodes", "component"))
     open_ = parts.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main_part")
+        F.count(F.lit(1)).alias("parts"), F.sum("nodes").alias("nodes"), F.sum("elements").alias("elements"), largest.alias("most")
     )
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    left_open = (
-        placed.join(open_.where("parts > 1"), "bucket")
-        .withColumn("main", F.col("component") == F.col("main_part"))
-        .withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.col("node"), F.col("blocks")).cast("int"))
-        .join(described, "node")
-        .select("bucket", "band", "node", "component", "main", "blocks", "block", "n_shingles", "sketch")
+
+    def blocks(nodes: Column, elements: Column) -> Column:
+        return F.ceil(F.greatest(nodes / BLOCK, elements / BLOCK_ELEMENTS)).cast("int")
+
+    open_ = open_.where("parts > 1").select(
+        "bucket",
+        F.col("most.component").alias("main_part"),
+        blocks(F.col("nodes") - F.col("most.nodes"), F.col("elements") - F.col("most.elements")).alias("asking"),
+        blocks(F.col("nodes"), F.col("elements")).alias("asked"),
     )
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left_open = scratch.save(left_open)
-    asking = left_open.where("not main").withColumn("other", every)
-    asked = scratch.again(left_open).withColumn("other", F.col("block")).withColumn("block", every)
-    key = ["bucket", "block", "other"]
-    rest = scratch.save(
-        asking.groupBy(*key).cogroup(asked.groupBy(*key)).applyInPandas(_across(similarity), "a long, b long")
+    left_open = scratch.save(
+        placed.join(open_, "bucket")
+        .withColumn("main", F.col("component") == F.col("main_part"))
+        .select("bucket", "band", "node", "component", "main", "asking", "asked", "n_shingles")
     )
-    more = scratch.save(linked(rest))
+    def side(of: DataFrame, own: str, other: str) -> DataFrame:
+        """Rows with their block of one side, once for each block of the other side."""
+        dealt = of.withColumn("own", F.pmod("node", own).cast("int"))
+        met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1))).drop("asking", "asked")
+        met = met.withColumnsRenamed({"own": f"{own}_block", "other": f"{other}_block"})
+        return met.join(scratch.again(nodes).select("node", "sketch"), "node").join(scratch.again(sets), "node")
+
+    key = ["bucket", "asking_block", "asked_block"]
+    ask = side(left_open.where("not main"), "asking", "asked").groupBy(*key)
+    meet = side(scratch.again(left_open), "asked", "asking").groupBy(*key)
+    more = scratch.save(ask.cogroup(meet).applyInPandas(_across(similarity), "a long, b long"))
     found = components(links.union(more), scratch)
 
     # Name each component by its smallest doc_id.
