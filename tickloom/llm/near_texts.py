@@ -172,7 +172,10 @@ def _across(similarity: float):
                 same = (v[at] == u[i]).reshape(len(at), BANDS, BAND_REGISTERS).all(2)
                 at = at[same.argmax(1) == row.band]
                 if len(at):
-                    marks = np.isin(listed, np.frombuffer(row.elements, np.uint64), assume_unique=True)
+                    own = np.frombuffer(row.elements, np.uint64)
+                    place = np.minimum(np.searchsorted(listed, own), len(listed) - 1)
+                    marks = np.zeros(len(listed), bool)
+                    marks[place[listed[place] == own]] = True
                     shared = np.add.reduceat(marks[places], starts, dtype=np.int64)[at]
                     at = at[100 * shared >= percent * (row.n_shingles + sizes[at] - shared)]
                     at = at[np.unique(parts[at], return_index=True)[1]]
