@@ -37,6 +37,23 @@ def test_links_match_brute_force(vectors):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(360, 366))
 
 
+def _at_cosine(rng, vector, cosine):
+    side = rng.normal(size=len(vector))
+    side -= side @ vector * vector
+    return cosine * vector + np.sqrt(1 - cosine**2) * side / np.linalg.norm(side)
+
+
+@pytest.mark.parametrize("spread", [0, 0.002])
+def test_groups_of_copies_are_linked_with_each_other(spark, spread):
+    rng = np.random.default_rng(3)
+    one = rng.normal(size=16)
+    one /= np.linalg.norm(one)
+    rows = [v + rng.normal(size=16) * spread for v in (one, _at_cosine(rng, one, 0.96)) for _ in range(12)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = near_vectors(table).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(23, 0)} and sum(r.kept for r in got) == 1
+
+
 def test_search_finds_nearly_all_neighbours(vectors):
     near = _cosines(vectors)
     np.fill_diagonal(near, -2)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.tables import Scratch
 
 
-def _local_stars(batches):
+def local_stars(batches):
     """Replace a partition's links by stars around the smallest id of each of its own components."""
     import numpy as np
     import pandas as pd
@@ -40,7 +40,7 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     An id linked to itself alone is left out.
     """
     near = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = scratch.save(near.mapInPandas(_local_stars, "a long, b long").distinct())
+    edges = scratch.save(near.mapInPandas(local_stars, "a long, b long").distinct())
     while True:
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))

@@ -1,35 +1,35 @@
-"""Near-duplicate vectors by NN-descent: a neighbour graph that improves itself.
-
-1. Random hyperplanes deal the vectors into small cells, a few times over, and each
-   vector starts with the nearest ones it met.
-2. Neighbours of a common vector are compared with each other, and each keeps the
-   nearest; this repeats until hardly any near pair is new and an audit, a sample of
-   vectors compared with all others, shows that the graph has nearly all links.
-3. Pairs above the threshold become links, and components follow from them. Where a
-   neighbour list is full of links there may be more than it holds, so lists are
-   enlarged to the whole component: every vector is compared with all of its
-   component, block by block, and only the number of links leaves the task.
+"""Near-duplicate vectors: random cells find the links that join vectors to components, then all links are counted.
+
+1. Equal vectors become one node, so copies can't crowd out other neighbours.
+2. Random hyperplanes deal the nodes into small cells, many times over. All nodes of
+   a cell are compared, and a cell hands on one link for each node that it joins to
+   others: enough for the components, however many near ones a node has.
+3. An audit compares a sample of nodes with all others. While it finds a link that
+   leads out of a component, the nodes are dealt again.
+4. Every node is compared with all of its component, block by block, and only the
+   number of links leaves the task.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.components import components
+from tickloom.llm.components import components, local_stars
 from tickloom.llm.tables import Scratch
 from tickloom.llm.vectors import to_matrix, unit, usable
 
-NEIGHBOURS = 8
+CELL = 512
 DEALS = 10
-CELL = 256
-ROUNDS = 6
-# Stop when a round adds fewer new links than this part of all.
-SETTLED = 0.001
 AUDIT = 500
-AUDIT_RECALL = 0.99
 _BLOCK = 2000
+# Deals whose copies of the vectors are on disk together.
+_TOGETHER = 8
+
+
+def _matrix(packed) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), np.float64).reshape(len(packed), -1 if len(packed) else 1)
 
 
 def _pack(batches):
@@ -37,12 +37,12 @@ def _pack(batches):
 
     for batch in batches:
         if len(batch):
-            packed = [v.tobytes() for v in unit(to_matrix(batch.column("embedding")))]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(packed, pa.binary())], ["row", "vector"])
+            packed = pa.array([v.tobytes() for v in unit(to_matrix(batch.column("embedding")))], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("vec_id"), packed], ["row", "vec_id", "vector"])
 
 
-def _deal(bits: int):
-    """The cell of each vector in each deal: its sides of that deal's random hyperplanes."""
+def _deal(bits: int, deals: range):
+    """The cell of each node in each deal: its sides of that deal's random hyperplanes."""
 
     def run(batches):
         import pandas as pd
@@ -50,77 +50,57 @@ def _deal(bits: int):
         for pdf in batches:
             if not len(pdf):
                 continue
-            vectors = np.frombuffer(b"".join(pdf["vector"]), np.float64).reshape(len(pdf), -1)
-            for deal in range(DEALS):
-                planes = np.random.default_rng(deal).normal(size=(vectors.shape[1], max(bits, 1)))
-                cell = (vectors @ planes > 0) @ (1 << np.arange(max(bits, 1))) if bits else np.zeros(len(pdf), int)
-                yield pd.DataFrame({"deal": deal, "cell": cell, "row": pdf["row"]})
+            vectors = _matrix(pdf["vector"])
+            for deal in deals:
+                planes = np.random.default_rng(deal).normal(size=(vectors.shape[1], bits))
+                cell = (vectors @ planes > 0) @ (1 << np.arange(bits))
+                yield pd.DataFrame({"deal": deal, "cell": cell.astype(np.int64), "node": pdf["node"]})
 
     return run
 
 
-def _meet(row: np.ndarray, vectors: np.ndarray):
-    """(a, b, cosine) of each row and its nearest others of a group."""
-    near = vectors @ vectors.T
-    np.fill_diagonal(near, -2)
-    k = min(NEIGHBOURS, len(row) - 1)
-    at = np.argpartition(-near, k - 1, axis=1)[:, :k]
-    return np.repeat(row, k), row[at].ravel(), np.take_along_axis(near, at, 1).ravel()
-
-
-def _meet_in_cell(pdf):
-    import pandas as pd
-
-    found = [], [], []
-    vectors = np.frombuffer(b"".join(pdf["vector"]), np.float64).reshape(len(pdf), -1)
-    if len(pdf) > 1:
-        found = _meet(pdf["row"].to_numpy(), vectors)
-    return pd.DataFrame(dict(zip(("a", "b", "near"), found)))
+def _join_up(threshold: float):
+    """Links that join the nodes of a cell as all links between them would."""
 
+    def run(pdf):
+        import pandas as pd
 
-def _meet_around(batches):
-    """Neighbours of one vector meet each other."""
-    import pandas as pd
+        node, vectors = pdf["node"].to_numpy(), _matrix(pdf["vector"])
+        a, b = np.nonzero(np.triu(vectors @ vectors.T >= threshold, 1))
+        return next(local_stars([pd.DataFrame({"a": node[a], "b": node[b]})]))
 
-    for pdf in batches:
-        parts = []
-        for rows, packed in zip(pdf["rows"], pdf["vectors"]):
-            if len(rows) > 1:
-                parts.append(_meet(np.asarray(rows), np.frombuffer(b"".join(packed), np.float32).reshape(len(rows), -1)))
-        if parts:
-            found = pd.DataFrame({c: np.concatenate([p[i] for p in parts]) for i, c in enumerate(("a", "b", "near"))})
-            found = found.sort_values("near", ascending=False).drop_duplicates(["a", "b"])
-            yield found[found.groupby("a").cumcount() < NEIGHBOURS]
+    return run
 
 
-def _audited(sample, threshold: float):
-    """Which sampled vectors are linked with a vector of this batch."""
+def _astray(drawn, threshold: float):
+    """Links of the drawn nodes with nodes of other components."""
+    node, component, vectors = drawn["node"].to_numpy(), drawn["component"].to_numpy(), _matrix(drawn["vector"])
 
     def run(batches):
         import pandas as pd
 
-        rows, vectors = sample
         for pdf in batches:
-            if len(pdf):
-                near = vectors @ np.frombuffer(b"".join(pdf["vector"]), np.float64).reshape(len(pdf), -1).T
-                near[rows[:, None] == pdf["row"].to_numpy()] = -2
-                yield pd.DataFrame({"row": rows[(near >= threshold).any(1)]})
+            if len(pdf) and len(node):
+                # A cosine on the threshold itself may round to either side.
+                near = vectors @ _matrix(pdf["vector"]).T >= threshold + 1e-9
+                a, b = np.nonzero(near & (component[:, None] != pdf["component"].to_numpy()))
+                yield pd.DataFrame({"a": node[a], "b": pdf["node"].to_numpy()[b]})
 
     return run
 
 
 def _count_links(threshold: float):
-    """How many vectors of another block each vector is linked with."""
+    """How many vectors of another block each node is linked with."""
 
     def run(left, right):
         import pandas as pd
 
         if not len(left) or not len(right):
-            return pd.DataFrame({"row": [], "n": []})
-        a, b = (np.frombuffer(b"".join(x["vector"]), np.float64).reshape(len(x), -1) for x in (left, right))
-        linked = (a @ b.T >= threshold) & (left["row"].to_numpy()[:, None] != right["row"].to_numpy())
+            return pd.DataFrame({"node": [], "n": []})
+        linked = _matrix(left["vector"]) @ _matrix(right["vector"]).T >= threshold
+        linked &= left["node"].to_numpy()[:, None] != right["node"].to_numpy()
         linked &= left["component"].to_numpy()[:, None] == right["component"].to_numpy()
-        return pd.DataFrame({"row": left["row"], "n": linked.sum(1)})
+        return pd.DataFrame({"node": left["node"], "n": (linked @ right["copies"].to_numpy(np.float64)).astype(np.int64)})
 
     return run
 
@@ -139,91 +119,72 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     rows = scratch.save(
         vectors.select(F.col("vec_id").cast("long"), "embedding", F.monotonically_increasing_id().alias("row"))
     )
-    packed = scratch.save(usable(rows).select("row", "embedding").mapInArrow(_pack, "row long, vector binary"))
-    bits = max(0, int(np.ceil(np.log2(max(1, packed.count() / CELL)))))
-    best = Window.partitionBy("a").orderBy(F.desc("near"), "b")
-
-    def nearest(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.groupBy("a", "b").agg(F.max("near").alias("near"))
-        return scratch.save(pairs.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= NEIGHBOURS).drop("_n"))
-
-    # A crowded cell is dealt out further at random, so that no task holds all of it.
-    dealt = scratch.save(packed.mapInPandas(_deal(bits), "deal long, cell long, row long"))
-    crowds = dealt.groupBy("deal", "cell").agg(F.ceil(F.count(F.lit(1)) / (4 * CELL)).alias("parts"))
-    part = F.pmod(F.xxhash64("row", "deal"), F.col("parts")).alias("part")
-    dealt = dealt.join(crowds, ["deal", "cell"]).select("deal", "cell", part, "row").join(packed, "row")
-    graph = nearest(dealt.groupBy("deal", "cell", "part").applyInPandas(_meet_in_cell, "a long, b long, near double"))
-    # The search compares single-precision copies; the threshold is judged on the vectors themselves.
-    loose = threshold - 1e-4
-
-    def links(of: DataFrame) -> DataFrame:
-        return of.where(F.col("near") >= loose)
-
-    # The AUDIT vectors of smallest hashed row, and which of them have a link at all.
-    drawn = packed.orderBy(F.xxhash64("row"), "row").limit(AUDIT).toPandas()
-    sample = drawn["row"].to_numpy(), np.frombuffer(b"".join(drawn["vector"]), np.float64).reshape(len(drawn), -1 if len(drawn) else 1)
-    linked = [r["row"] for r in packed.mapInPandas(_audited(sample, threshold), "row long").distinct().collect()]
-
-    def recall(of: DataFrame) -> float:
-        return links(of).where(F.col("a").isin(linked)).select("a").distinct().count() / len(linked) if linked else 1.0
-
-    known = links(graph).count()
-    for _ in range(ROUNDS):
-        # Each vector gathers its neighbours and a few of those that name it.
-        named = graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "near")
-        named = named.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= NEIGHBOURS).drop("_n")
-        around = graph.union(named).select(F.col("a").alias("hub"), F.col("b").alias("row")).distinct()
-        around = around.join(packed.mapInPandas(_to_single, "row long, vector binary"), "row")
-        groups = around.groupBy("hub").agg(F.collect_list("row").alias("rows"), F.collect_list("vector").alias("vectors"))
-        met = groups.select("rows", "vectors").mapInPandas(_meet_around, "a long, b long, near double")
-        old, graph = graph, nearest(graph.union(met))
-        scratch.drop(old)
-        before, known = known, links(graph).count()
-        if known - before <= SETTLED * known and recall(graph) >= AUDIT_RECALL:
+    packed = usable(rows).select("row", "vec_id", "embedding").mapInArrow(_pack, "row long, vec_id long, vector binary")
+    packed = scratch.save(packed.withColumn("node", F.xxhash64("vector")))
+    nodes = packed.groupBy("node").agg(
+        F.first("vector").alias("vector"), F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("smallest")
+    )
+    nodes = scratch.save(nodes)
+    bits = max(0, int(np.ceil(np.log2(max(1, nodes.count() / CELL)))))
+
+    def meet(deals: range) -> list[DataFrame]:
+        dealt = scratch.save(nodes.mapInPandas(_deal(bits, deals), "deal long, cell long, node long"))
+        # A crowded cell is compared in pairs of parts, so that no task holds all of it.
+        crowds = dealt.groupBy("deal", "cell").agg(F.ceil(F.count(F.lit(1)) / (2 * CELL)).alias("parts"))
+        crowds = scratch.save(crowds)
+        part = F.pmod(F.xxhash64("node", "deal"), F.col("parts"))
+        found = []
+        for first in deals[::_TOGETHER]:
+            some = dealt.where(F.col("deal").between(first, first + _TOGETHER - 1)).join(crowds, ["deal", "cell"])
+            some = some.withColumn("part", part).join(nodes.select("node", "vector"), "node")
+            some = some.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            some = some.where("parts = 1 or part != other")
+            cells = some.groupBy("deal", "cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+            found.append(scratch.save(cells.applyInPandas(_join_up(threshold), "a long, b long")))
+        return found
+
+    links, dealt, more = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0), 0, DEALS
+    while True:
+        for met in meet(range(dealt, dealt + more)):
+            links = links.union(met)
+        dealt += more
+        more = dealt
+        found = scratch.save(components(links, scratch).withColumnRenamed("id", "node"))
+        placed = nodes.select("node", "vector").join(found, "node", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "node"))
+        # The AUDIT nodes of smallest hashed name.
+        drawn = placed.orderBy(F.xxhash64("node"), "node").limit(AUDIT).toPandas()
+        if placed.mapInPandas(_astray(drawn, threshold), "a long, b long").isEmpty():
             break
 
-    left = packed.select(F.col("row").alias("a"), F.col("vector").alias("vector_a"))
-    right = packed.select(F.col("row").alias("b"), F.col("vector").alias("vector_b"))
-    pairs = links(graph).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    sure = pairs.join(left, "a").join(right, "b").mapInPandas(_confirm(threshold), "a long, b long")
-    found = scratch.save(components(sure, scratch))
-
-    # Lists enlarged to whole components, in blocks.
+    # Each node against its whole component, in blocks.
     sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    members = found.join(sizes, "component").withColumnRenamed("id", "row").join(packed, "row")
+    members = found.join(sizes, "component").join(nodes.select("node", "vector", "copies"), "node")
     members = members.withColumn("blocks", F.ceil(F.col("size") / _BLOCK).cast("int"))
-    # Components of one block share tasks, under names below every row.
-    shared = -1 - F.pmod(F.xxhash64("component"), F.lit(found.count() // _BLOCK + 1))
+    # Components of one block share tasks; a bundle's name may equal a component's, which only adds to its task.
+    shared = F.pmod(F.xxhash64("component"), F.lit(found.count() // _BLOCK + 1))
     members = members.withColumn("bundle", F.when(F.col("blocks") > 1, F.col("component")).otherwise(shared))
-    members = scratch.save(members.withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")))
+    members = scratch.save(members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     key = ["bundle", "block", "other"]
     asking = members.withColumn("other", every)
     asked = scratch.again(members).withColumnRenamed("block", "other").withColumn("block", every)
-    counts = asking.groupBy(*key).cogroup(asked.groupBy(*key)).applyInPandas(_count_links(threshold), "row long, n long")
-    counts = counts.groupBy("row").agg(F.sum("n").alias("n_links"))
-
-    named = rows.select("row", "vec_id").join(found.withColumnRenamed("id", "row"), "row", "left").join(counts, "row", "left")
-    smallest = named.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("smallest"))
-    named = named.join(smallest, "component", "left")
-    component = F.when(F.col("component").isNull(), F.col("vec_id")).otherwise(F.col("smallest"))
+    counts = asking.groupBy(*key).cogroup(asked.groupBy(*key)).applyInPandas(_count_links(threshold), "node long, n long")
+    counts = counts.groupBy("node").agg(F.sum("n").alias("n"))
+
+    # A vector's own copies are links too.
+    judged = nodes.select("node", "copies", "smallest").join(found, "node", "left").join(counts, "node", "left")
+    judged = judged.select(
+        "node",
+        F.coalesce("component", "node").alias("component"),
+        "smallest",
+        (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    )
+    judged = scratch.save(judged)
+    smallest = judged.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    judged = judged.select("node", "component", "n_links").join(smallest, "component").drop("component")
+    named = rows.select("row", "vec_id").join(packed.select("row", "node"), "row", "left").join(judged, "node", "left")
+    component = F.when(F.col("node").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
     return named.select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id")
     ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
-
-
-def _to_single(batches):
-    for pdf in batches:
-        pdf["vector"] = [np.frombuffer(v, np.float64).astype(np.float32).tobytes() for v in pdf["vector"]]
-        yield pdf
-
-
-def _confirm(threshold: float):
-    def run(batches):
-        for pdf in batches:
-            if len(pdf):
-                a, b = (np.frombuffer(b"".join(pdf[c]), np.float64).reshape(len(pdf), -1) for c in ("vector_a", "vector_b"))
-                pdf = pdf[(a * b).sum(1) >= threshold]
-            yield pdf[["a", "b"]]
-
-    return run
