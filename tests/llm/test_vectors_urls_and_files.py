@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from tickloom.llm import near_vectors as search
 from tickloom.llm.near_vectors import near_vectors
 from tickloom.llm.token_shards import permuted, read_shard, write_token_shards
 from tickloom.llm.url_rules import judge_urls
@@ -54,6 +55,23 @@ def test_groups_of_copies_are_linked_with_each_other(spark, spread):
     assert {(r.n_links, r.component_id) for r in got} == {(23, 0)} and sum(r.kept for r in got) == 1
 
 
+def test_more_hyperplanes_take_more_deals():
+    for bits in range(20):
+        apart = 1 - (1 - np.arccos(0.95) / np.pi) ** bits
+        assert apart ** search.deals_needed(bits, 0.95) <= 0.001
+
+
+def test_deals_go_on_until_the_audit_passes(spark, monkeypatch):
+    monkeypatch.setattr(search, "CELL", 40)
+    monkeypatch.setattr(search, "deals_needed", lambda bits, threshold: 1)
+    rng = np.random.default_rng(4)
+    ones = rng.normal(size=(300, 32))
+    ones /= np.linalg.norm(ones, axis=1)[:, None]
+    rows = [v for one in ones for v in (one, _at_cosine(rng, one, 0.951))]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    assert near_vectors(table).where("n_links = 1").count() >= 0.99 * len(rows)
+
+
 def test_search_finds_nearly_all_neighbours(vectors):
     near = _cosines(vectors)
     np.fill_diagonal(near, -2)

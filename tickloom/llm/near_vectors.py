@@ -1,8 +1,8 @@
 """Near-duplicate vectors: random cells find the links that join vectors to components, then all links are counted.
 
 1. Equal vectors become one node, so copies can't crowd out other neighbours.
-2. Random hyperplanes deal the nodes into small cells, many times over. All nodes of
-   a cell are compared, and a cell hands on one link for each node that it joins to
+2. Random hyperplanes deal the nodes into small cells, more often the more hyperplanes
+   there are, as each parts some near pairs. All nodes of a cell are compared, and a cell hands on one link for each node that it joins to
    others: enough for the components, however many near ones a node has.
 3. An audit compares a sample of nodes with all others. While it finds a link that
    leads out of a component, the nodes are dealt again.
@@ -21,7 +21,8 @@ from tickloom.llm.tables import Scratch
 from tickloom.llm.vectors import to_matrix, unit, usable
 
 CELL = 512
-DEALS = 10
+# The chance that a pair just at the threshold shares a cell in no deal.
+MISSED = 0.001
 AUDIT = 500
 _BLOCK = 2000
 # Deals whose copies of the vectors are on disk together.
@@ -41,6 +42,12 @@ def _pack(batches):
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("vec_id"), packed], ["row", "vec_id", "vector"])
 
 
+def deals_needed(bits: int, threshold: float) -> int:
+    """How often to deal by so many hyperplanes until all but MISSED of the pairs at the threshold have met."""
+    together = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** bits
+    return max(1, int(np.ceil(np.log(MISSED) / np.log1p(-np.clip(together, 1e-6, 1 - 1e-6)))))
+
+
 def _deal(bits: int, deals: range):
     """The cell of each node in each deal: its sides of that deal's random hyperplanes."""
 
@@ -143,7 +150,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
             found.append(scratch.save(cells.applyInPandas(_join_up(threshold), "a long, b long")))
         return found
 
-    links, dealt, more = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0), 0, DEALS
+    links, dealt, more = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0), 0, deals_needed(bits, threshold)
     while True:
         for met in meet(range(dealt, dealt + more)):
             links = links.union(met)
