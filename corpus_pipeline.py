@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import bpe, queries
@@ -19,7 +19,13 @@ from tickloom.llm.tables import Scratch
 from tickloom.llm.toxicity import fit_toxicity
 
 
-def _carried(docs: DataFrame, *columns: str) -> DataFrame:
+# Repeated passages of more words than this go; they have at least SHORTEST bytes, a letter and a space for each word.
+WORDS = 50
+SHORTEST = 2 * WORDS + 1
+LONG = 400
+
+
+def _carried(docs: DataFrame, *columns: str | Column) -> DataFrame:
     """The columns a stage works on, and doc, the whole row, safe from the names a stage adds."""
     return docs.select(*columns, F.struct(*docs.columns).alias("doc"))
 
@@ -39,12 +45,35 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return one.union(docs.where("doc_id is null"))
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """The bytes of a text outside of spans."""
+
+    def piece(start: Column, end: Column) -> Column:
+        return F.substring(text.cast("binary"), (start + 1).cast("int"), (end - start).cast("int"))
+
+    begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit(b"").alias("out"))
+    return F.aggregate(
+        spans,
+        begin,
+        lambda done, s: F.struct(s["end"].alias("at"), F.concat(done["out"], piece(done["at"], s["start"])).alias("out")),
+        lambda done: F.concat(done["out"], piece(done["at"], F.octet_length(text))),
+    )
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without passages that occur more than once; those with nothing left go.
+    """The documents without passages of over 50 words that occur more than once; those with nothing left go.
 
-    A cut can fall inside a character; its other bytes go too.
+    Repeats of LONG bytes go whatever their words, for scripts without spaces. A cut can fall inside a character; its other bytes go too.
     """
-    cut = without_repeats(_carried(docs, "text"), passage=400)
+    cut = without_repeats(_carried(docs, "text"), passage=SHORTEST)
+
+    def counts(span: Column) -> Column:
+        size = span["end"] - span["start"]
+        held = F.substring(F.col("text").cast("binary"), (span["start"] + 1).cast("int"), size.cast("int"))
+        words = F.split(F.trim(F.call_function("make_valid_utf8", held.cast("string"))), r"\s+")
+        return (size >= LONG) | (F.size(words) > WORDS)
+
+    cut = cut.withColumn("spans", F.filter("spans", counts)).withColumn("kept", _without(F.col("text"), F.col("spans")))
     whole = F.size("spans") == 0
     rest = F.replace(F.call_function("make_valid_utf8", F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     cut = cut.where(whole | (F.octet_length("kept") > 0)).withColumn("text", F.when(whole, F.col("text")).otherwise(rest))

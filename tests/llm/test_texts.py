@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
+
 from tickloom.llm.bpe import encode_and_decode
 from tickloom.llm.kd_shards import kd_shards
 from tickloom.llm.mixture import mix_sources, share_budget, text_tokens
@@ -125,6 +127,19 @@ def test_toxicity_holds_on_texts_it_has_not_seen(spark):
     assert scores.where("score between 0 and 1").count() == 602
 
 
+def test_repeats_of_over_fifty_words_are_cut(spark):
+    rng = random.Random(8)
+    short = " ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(51))
+    few = " ".join("".join(rng.choice("abcdefgh") for _ in range(9)) for _ in range(20))
+    ends = [(_words(rng, 60) + f" {i}", f"{i} " + _words(rng, 60)) for i in range(4)]
+    texts = [f"{a} {passage} {b}" for (a, b), passage in zip(ends, (short, short, few, few))]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    for i in (0, 1):
+        assert got[i].text == "".join(ends[i]) and got[i].n_chars == len(got[i].text)
+    assert [got[i].text for i in (2, 3)] == texts[2:]
+
+
 @pytest.mark.parametrize("make", [near_duplicates, without_repeats, kd_shards, lambda d: mix_sources(d, {})])
 def test_an_empty_table_gives_no_rows(spark, make):
     assert make(spark.createDataFrame([], SCHEMA)).count() == 0
