@@ -14,7 +14,7 @@ from tickloom.llm.kd_shards import kd_shards
 from tickloom.llm.mixture import mix_sources, share_budget, text_tokens
 from tickloom.llm.near_texts import near_duplicates
 from tickloom.llm.repeated_passages import without_repeats
-from tickloom.llm.toxicity import fit_toxicity
+from tickloom.llm.toxicity import _lexicon, fit_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, shard string, epoch string"
 
@@ -127,6 +127,14 @@ def test_toxicity_holds_on_texts_it_has_not_seen(spark):
     assert scores.where("score between 0 and 1").count() == 602
 
 
+def test_the_lexicon_does_not_depend_on_where_rows_lie(spark):
+    # Made-up texts: the toxic ones lie together, apart from the clean ones.
+    toxic = [(f"the and nitwit{'' if i % 9 else ' that'}", 1) for i in range(200)]
+    clean = [("the and that", 0)] * 600
+    apart = [spark.createDataFrame(rows, "text string, toxic int").coalesce(1) for rows in (toxic, clean)]
+    assert {t for t, _ in _lexicon(apart[0].union(apart[1]))} == {"nitwit", "nitwi-", "nitwit-"}
+
+
 def test_repeats_of_over_fifty_words_are_cut(spark):
     rng = random.Random(8)
     short = " ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(51))

@@ -174,7 +174,7 @@ def _term_counts(batches):
         for text, toxic in zip(pdf["text"], pdf["toxic"]):
             words = {_letters(w) for w in (text or "").lower().split()}
             counts[toxic].update({t for w in words for t in _terms(w)})
-        terms = list(counts[1])  # a term that no toxic text has can't enter the lexicon
+        terms = list(counts[0] | counts[1])
         yield pd.DataFrame({"term": terms, "in_toxic": [counts[1][t] for t in terms], "in_clean": [counts[0][t] for t in terms]})
 
 
@@ -186,6 +186,7 @@ def _lexicon(learn: DataFrame) -> tuple[tuple[str, float], ...]:
         return ()
     counted = learn.select("text", "toxic").coalesce(8).mapInPandas(_term_counts, "term string, in_toxic long, in_clean long")
     counted = counted.groupBy("term").agg(F.sum("in_toxic").alias("a"), F.sum("in_clean").alias("b"))
+    counted = counted.where("a > 0")  # a term that no toxic text has can't enter the lexicon
     n = F.col("a") + F.col("b")
     evidence = 2 * (F.col("a") * F.log(F.col("a") / (n * share)) + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / (n * (1 - share)))).otherwise(0))
     weight = F.log((F.col("a") + 0.5) / (F.col("b") + 0.5) * ((1 - share) / share))
