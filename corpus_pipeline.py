@@ -38,11 +38,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares most five-word runs. Rows without a doc_id stay."""
-    found = near_duplicates(docs, shingle_words=5, similarity=0.8)
-    kept = found.where("kept and doc_id is not null").select("doc_id").distinct()
-    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one.union(docs.where("doc_id is null"))
+    """One document of each group that shares most five-word runs."""
+    # Rows are named by id and text, as an id can be missing or stand for several texts.
+    named = _carried(docs, F.xxhash64("doc_id", "text").alias("name"), "text")
+    found = near_duplicates(named.select(F.col("name").alias("doc_id"), "text"), shingle_words=5, similarity=0.8)
+    kept = found.where("kept").select(F.col("doc_id").alias("name")).distinct()
+    return named.select("name", "doc").join(kept, "name", "left_semi").dropDuplicates(["name"]).select("doc.*")
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -148,6 +148,14 @@ def test_repeats_of_over_fifty_words_are_cut(spark):
     assert [got[i].text for i in (2, 3)] == texts[2:]
 
 
+def test_different_texts_of_one_id_stay_and_copies_without_id_go(spark):
+    rng = random.Random(9)
+    one, other, third = (_words(rng, 60) for _ in range(3))
+    docs = spark.createDataFrame([(1, one), (1, other), (1, one), (None, third), (None, third)], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text for r in left) == sorted([one, other, third])
+
+
 @pytest.mark.parametrize("make", [near_duplicates, without_repeats, kd_shards, lambda d: mix_sources(d, {})])
 def test_an_empty_table_gives_no_rows(spark, make):
     assert make(spark.createDataFrame([], SCHEMA)).count() == 0
