@@ -156,6 +156,11 @@ def test_different_texts_of_one_id_stay_and_copies_without_id_go(spark):
     assert sorted(r.text for r in left) == sorted([one, other, third])
 
 
+def test_a_tree_can_have_many_leaves(spark):
+    docs = spark.range(100_001).select(F.lit("word").alias("text"), F.lit("en").alias("lang"), F.col("id").alias("source"))
+    assert mix_sources(docs, {}).count() == 100_001
+
+
 @pytest.mark.parametrize("make", [near_duplicates, without_repeats, kd_shards, lambda d: mix_sources(d, {})])
 def test_an_empty_table_gives_no_rows(spark, make):
     assert make(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.tables import Scratch
 
-MAX_LEAVES = 100_000
 _BIN_ROWS = 5_000
 
 
@@ -92,9 +91,7 @@ def mix_sources(
     content = F.xxhash64(F.lit(seed), *[docs[f.name] for f in docs.schema if "map<" not in f.dataType.simpleString()])
     known = scratch.save(docs.select(leaf.alias("leaf"), size.alias("tokens"), content.alias("content")))
     leaves = known.groupBy("leaf").agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows"))
-    leaves = leaves.limit(MAX_LEAVES + 1).collect()
-    if len(leaves) > MAX_LEAVES:
-        raise ValueError(f"the tree has more than {MAX_LEAVES} leaves")
+    leaves = leaves.collect()
     held = {tuple(r["leaf"]): r["tokens"] for r in leaves}
     total = sum(held.values()) if budget is None else budget
     parts = share_budget({k: n * max_epochs for k, n in held.items()}, weights, total)
@@ -103,11 +100,12 @@ def mix_sources(
         for r in leaves
         for part in [parts[tuple(r["leaf"])]]
     ]
-    plan = docs.sparkSession.createDataFrame(plan, "leaf array<string>, whole int, rest long, bins long")
+    # Saved, so that its size decides how it is joined.
+    plan = scratch.save(docs.sparkSession.createDataFrame(plan, "leaf array<string>, whole int, rest long, bins long"))
 
     # The prefix of the last epoch: whole bins of the random order, then rows of the bin where it ends.
     order = F.xxhash64("content", "whole")
-    rows = known.join(F.broadcast(plan), "leaf").withColumn("order", order)
+    rows = known.join(plan, "leaf").withColumn("order", order)
     # Bins are equal ranges of the order's upper 32 bits.
     upper = F.shiftright("order", 32) + F.lit(1 << 31)
     rows = rows.withColumn("bin", F.floor(upper * F.col("bins") / F.lit(float(1 << 32))))
@@ -120,12 +118,11 @@ def mix_sources(
     last = rows.join(ending.select("leaf", "bin", "before"), ["leaf", "bin"]).withColumn("reached", reached)
     taken = bins.where(F.col("after") <= F.col("rest")).select("leaf", "order")
     taken = taken.union(last.where(F.col("reached") <= F.col("rest")).select("leaf", "order"))
-    # One row for each leaf, of which there are at most MAX_LEAVES.
     plan = plan.join(taken.groupBy("leaf").agg(F.max("order").alias("until")), "leaf", "left")
     plan = scratch.save(plan.select("leaf", "whole", "until"))
 
     own = [docs[c] for c in docs.columns if c.lower() != "epoch"]
     out = docs.select(F.struct(*own).alias("doc"), leaf.alias("leaf"), content.alias("content"))
     times = F.col("whole") + F.when(order <= F.col("until"), 1).otherwise(0)
-    out = out.join(F.broadcast(plan), "leaf").withColumn("times", times).where("times > 0")
+    out = out.join(plan, "leaf").withColumn("times", times).where("times > 0")
     return out.select("doc", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("epoch")).select("doc.*", "epoch")
