@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import bpe, kd_shards, mixture, near_texts, near_vectors, repeated_passages, token_shards
-from tickloom.llm import toxicity, url_rules, vector_search
+from tickloom.llm import bpe, common_lines, fill_in_middle, kd_shards, mixture, near_texts, near_vectors, phrases
+from tickloom.llm import repeated_passages, token_shards, toxicity, url_rules, vector_search
 from tickloom.workspace import new_job_dir
 
 # Host and path of each url rule, and what it says.
@@ -114,3 +114,34 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _digest(text: str) -> Column:
+    return F.sha2(F.col(text).cast("binary"), 256)
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of that and of the text restored from it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    both = fill_in_middle.restore(fill_in_middle.rearrange(docs, seed=1, plain_percent=10, spm_percent=20))
+    return both.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _digest("output").alias("output_sha256"),
+        _digest("restored").alias("restored_sha256"),
+    )
+
+
+def common_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the long lines that five documents or more have."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    cut = common_lines.without_common_lines(docs, min_chars=40, min_documents=5)
+    return cut.select("doc_id", "n_lines", "n_dropped", _digest("kept").alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words."""
+    return phrases.collocations(_table(spark, folder, "documents"), min_count=30, top=2000, contained_percent=80)
