@@ -27,7 +27,6 @@ WORDS = tuple(f"w{i}" for i in range(1, LONGEST + 1))
 SCALE = 2_000_000
 # Bits of the filter of frequent phrases: eight megabytes.
 _FILTER_BITS = 1 << 26
-_SLICE = 4 << 20
 
 _BLANK, _BREAK = np.zeros(256, bool), np.zeros(256, bool)
 _BLANK[[0x09, 0x20]] = True
@@ -75,7 +74,7 @@ class _Words:
 
 
 def _slices(batch):
-    for row, data, ends in text_slices(batch.column("text"), _SLICE):
+    for row, data, ends in text_slices(batch.column("text")):
         languages = batch.column("language").slice(row, len(ends) - 1).to_numpy().view(np.uint64)
         yield row, data, ends, _Words(data, ends, languages)
 
