@@ -27,11 +27,12 @@ MISSING_TOKENS: tuple[str, ...] = (
     "-1.#QNAN",
 )
 
-# The Unicode White_Space characters: tab to carriage return, space, next line,
+# What surrounds codes without being part of them: the separators U+001C to U+001F
+# and the Unicode White_Space characters, which are tab to carriage return, space, next line,
 # no-break space, ogham space mark, en quad to hair space, line and paragraph
 # separators, narrow no-break space, medium mathematical space, ideographic space.
 WHITE_SPACE = (
-    "\t\n\x0b\x0c\r\x20\x85\xa0\u1680"
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
@@ -64,7 +65,7 @@ def only_holds(c: str | Column, characters: str) -> Column:
 
 
 def strip_white_space(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space (spaces, tabs, U+3000, ...).
+    """Remove leading and trailing white space (spaces, tabs, U+3000, separators, ...).
 
     Inner characters and case are kept; NULL stays NULL and a value of only white
     space becomes the empty string.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickloom import operators as ops
 from tickloom import plans, sources
 from tickloom.config import MAIN_KEY, RUN_COL
+from tickloom.functions.time import bar_start
 from tickloom.sources.tables import MainTable
 from tickloom.workspace import new_job_dir
 
@@ -100,7 +101,9 @@ def late_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run of tick_rows: lines, kept ticks, bars, front-month rows and what the main insert would do."""
-    return ops.load_report(_lines(spark, base_dir), table(spark, base_dir, "bar_main"))
+    lines = _lines(spark, base_dir)
+    minutes = ops.clean_ticks(lines).select(bar_start("txn_dt", "1 minute").alias("datetime"))
+    return ops.load_report(lines, sources.stored_within(table(spark, base_dir, "bar_main"), minutes))
 
 
 # Bars ---------------------------------------------------------------------
@@ -231,6 +234,17 @@ def front_month_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.front_month_gaps(ops.front_month_bars(_ticks(spark, base_dir)))
 
 
+def back_adjusted_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From raw ticks: each product's continuous series without the price jumps at contract rolls."""
+    bars = ops.ohlcv_bars(ops.monthly_only(_ticks(spark, base_dir)))
+    return ops.back_adjusted_series(sources.replace_stage(bars, f"{new_job_dir(spark, 'adjusted')}/stage"))
+
+
+def series_daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily bars of each product's day and night sessions, from the stored series."""
+    return ops.series_daily_bars(table(spark, base_dir, "bar_main"))
+
+
 def check_bar_invariants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged bars that break the rules of a gap-filled series, with the rule."""
     return ops.check_bar_invariants(_stage(spark, base_dir))
@@ -238,14 +252,16 @@ def check_bar_invariants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def new_rows_only(spark: SparkSession, base_dir: str) -> DataFrame:
     """Front-month rows whose main key is not stored yet, earliest run per key."""
-    rows = ops.front_month_series(_stage(spark, base_dir))
-    new = sources.new_rows_only(rows, table(spark, base_dir, "bar_main"))
+    stage = _stage(spark, base_dir)
+    stored = sources.stored_within(table(spark, base_dir, "bar_main"), stage)
+    new = sources.new_rows_only(ops.front_month_series(stage), stored)
     return new.select(*MAIN_KEY, "open_price", "high_price", "low_price", "close_price", "volume", RUN_COL)
 
 
 def main_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main keys produced by several runs or already stored, with the insert's winner."""
-    return ops.main_key_conflicts(_stage(spark, base_dir), table(spark, base_dir, "bar_main"))
+    stage = _stage(spark, base_dir)
+    return ops.main_key_conflicts(stage, sources.stored_within(table(spark, base_dir, "bar_main"), stage))
 
 
 # Runs and archives ----------------------------------------------------------
@@ -352,3 +368,10 @@ def range_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{job}/stage",
         ledger=sources.LoadLedger(f"{job}/ledger"),
     )
+
+
+def restate_main(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main table corrected from every file of tick_rows, with what changed for each key."""
+    job = new_job_dir(spark, "restate")
+    main = _main_table(spark, base_dir, job)
+    return plans.restate_main(_lines(spark, base_dir), main, f"{job}/stage", f"{job}/changes")

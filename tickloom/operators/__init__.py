@@ -15,6 +15,7 @@ from tickloom.operators.bars import (
     time_bucket,
 )
 from tickloom.operators.contracts import (
+    first_per_key,
     front_month_bars,
     front_month_choice,
     front_month_gaps,
@@ -36,6 +37,7 @@ from tickloom.operators.quality import (
     repeated_ticks,
     volume_reconciliation,
 )
+from tickloom.operators.series import back_adjusted_series, series_daily_bars
 from tickloom.operators.ticks import (
     cast_measures,
     clean_ticks,
@@ -50,6 +52,7 @@ from tickloom.operators.ticks import (
 
 __all__ = [
     "align_measures",
+    "back_adjusted_series",
     "bar_close",
     "bar_high",
     "bar_low",
@@ -64,6 +67,7 @@ __all__ = [
     "drop_unkeyed",
     "event_time",
     "file_quality_summary",
+    "first_per_key",
     "forward_fill",
     "front_month_bars",
     "front_month_choice",
@@ -84,6 +88,7 @@ __all__ = [
     "parse_tick_lines",
     "repeated_ticks",
     "running_max_before",
+    "series_daily_bars",
     "stage_projection",
     "time_bucket",
     "trim_keys",

@@ -12,6 +12,8 @@ the few expiries of one product at one minute, so no group can grow large.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ from tickloom.operators.bars import OHLCV_BARS_SQL, ohlcv_bars
 MINUTE_PRODUCT: tuple[str, ...] = (RUN_COL, "datetime", "commodity_id")
 
 
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = (RUN_COL,)) -> DataFrame:
+    """One row for each key: the first by order, which is the one of the earliest run."""
+    w = Window.partitionBy(*key).orderBy(*order)
+    return rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+
+
 def monthly_only(bars: DataFrame, code_length: int = MONTHLY_CODE_LENGTH) -> DataFrame:
     """Bars whose expiry code is exactly code_length characters (yyyyMM); digits are not checked."""
     return bars.where(F.char_length("expired_date") == F.lit(code_length))

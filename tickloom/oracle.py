@@ -7,8 +7,8 @@ disk, a streamed load) have no entry.
 
 from __future__ import annotations
 
-from tickloom.operators import bars, contracts, quality, ticks
-from tickloom.plans import backfill
+from tickloom.operators import bars, contracts, quality, series, ticks
+from tickloom.plans import backfill, restate
 from tickloom.sources import bar_files, manifest, tables
 
 STATEMENTS: dict[str, str] = {
@@ -58,6 +58,9 @@ STATEMENTS: dict[str, str] = {
     "read_bars_csv": tables.STAGE_ROWS_SQL,
     "load_stage": tables.STAGE_ROWS_SQL,
     "write_bars_csv": bar_files.BAR_FILE_SUMMARY_SQL,
+    "back_adjusted_series": series.BACK_ADJUSTED_SERIES_SQL,
+    "series_daily_bars": series.SERIES_DAILY_BARS_SQL,
+    "restate_main": restate.RESTATE_MAIN_SQL,
     "range_backfill": backfill.RANGE_BACKFILL_SQL,
     "resume_after_stop": backfill.RANGE_BACKFILL_SQL,
 }

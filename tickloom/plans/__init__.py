@@ -9,6 +9,7 @@ from tickloom.plans.daily import (
     load_stage,
     transform_to_bar_files,
 )
+from tickloom.plans.restate import restate_main
 
 __all__ = [
     "archive_ticks",
@@ -17,6 +18,7 @@ __all__ = [
     "load_main",
     "load_stage",
     "range_backfill",
+    "restate_main",
     "transform_to_bar_files",
     "write_stage_runs",
 ]

@@ -22,19 +22,26 @@ from tickloom.functions.names import run_date_from_name
 from tickloom.operators.bars import OHLCV_BARS_SQL, ohlcv_bars
 from tickloom.operators.contracts import front_month_of_bars_sql, front_month_series
 from tickloom.operators.ticks import clean_ticks
-from tickloom.schemas import STAGE
-from tickloom.sources.tables import STAGE_COLUMNS, LoadLedger, MainTable, insert_if_absent, main_after_insert_sql
+from tickloom.sources.tables import (
+    STAGE_COLUMNS,
+    LoadLedger,
+    MainTable,
+    current_stage,
+    insert_if_absent,
+    main_after_insert_sql,
+    read_stage,
+)
 
 
 def write_stage_runs(bars: DataFrame, stage_path: str) -> None:
-    """Write bars into the stage, replacing only the run-date partitions they contain."""
+    """Write bars into the stage, replacing only the runs they contain and keeping the others."""
     (
         bars.select(*STAGE_COLUMNS)
         .hint("rebalance", RUN_COL)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(RUN_COL)
-        .parquet(stage_path)
+        .parquet(current_stage(bars.sparkSession, stage_path))
     )
 
 
@@ -52,7 +59,8 @@ def range_backfill(
     runs it records as loaded are skipped. runs_per_batch splits the range into
     batches of consecutive run dates (default: one batch). after_append, if
     given, is called with each batch's run dates once its main rows are
-    appended and before they are recorded. A malformed tick fails the load.
+    appended and before they are recorded. A malformed tick, or a file name without
+    a date, fails the load.
     """
     spark = lines.sparkSession
     runs = lines.select(run_date_from_name("source_file").alias(RUN_COL)).distinct()
@@ -60,7 +68,10 @@ def range_backfill(
     if ledger is not None:
         done = {r[RUN_COL] for r in ledger.loaded(spark).collect()}
     # One row per run date: small however many ticks the range holds.
-    todo = sorted(r[RUN_COL] for r in runs.collect() if r[RUN_COL] not in done)
+    found = {r[RUN_COL] for r in runs.collect()}
+    if None in found:
+        raise ValueError("malformed tick lines: their source_file has no run date")
+    todo = sorted(found - done)
     size = runs_per_batch or max(len(todo), 1)
     if len(todo) > size:
         # A malformed tick of a later batch must fail the load before the first one is stored.
@@ -69,7 +80,7 @@ def range_backfill(
         batch = todo[start : start + size]
         part = lines.where(run_date_from_name("source_file").isin(batch))
         write_stage_runs(ohlcv_bars(clean_ticks(part)), stage_path)
-        stage = spark.read.schema(STAGE).parquet(stage_path).where(F.col(RUN_COL).isin(batch))
+        stage = read_stage(spark, stage_path).where(F.col(RUN_COL).isin(batch))
         insert_if_absent(front_month_series(stage), main, source=stage)
         if after_append is not None:
             after_append(batch)

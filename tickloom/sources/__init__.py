@@ -12,6 +12,8 @@ from tickloom.sources.tables import (
     new_rows_only,
     read_stage,
     replace_stage,
+    restate_rows,
+    stored_within,
 )
 from tickloom.sources.tick_csv import read_tick_csv
 
@@ -33,7 +35,9 @@ __all__ = [
     "read_stage",
     "read_tick_csv",
     "replace_stage",
+    "restate_rows",
     "run_manifest",
+    "stored_within",
     "unzip_archives",
     "write_bars_csv",
 ]

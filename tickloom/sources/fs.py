@@ -62,6 +62,37 @@ def replace_file(spark: SparkSession, src: str, dst: str) -> None:
     fc.rename(src_p, dst_p, opts)
 
 
+def move_new(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file or folder to dst in one rename, which fails if dst exists."""
+    jvm = spark.sparkContext._jvm
+    dst_p = jvm.org.apache.hadoop.fs.Path(dst)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst_p.toUri(), conf)
+    fc.rename(jvm.org.apache.hadoop.fs.Path(src), dst_p, spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small file's text, or None if there is no such file."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in one step: readers see the old text or the new one."""
+    written = fresh_child(path.rpartition("/")[0], "_written")
+    fs, p = _path(spark, written)
+    stream = fs.create(p)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    replace_file(spark, written, path)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging output only)."""
     fs, p = _path(spark, path)

@@ -1,9 +1,10 @@
-"""The stage table, the append-only main table and the load ledger.
+"""The stage table, the main table and the load ledger.
 
-The main table only ever grows: rows whose key (minute, product) is already
+Loads only ever add to the main table: rows whose key (minute, product) is already
 stored are skipped, never updated, so loading the same runs again changes
 nothing. Spark has no enforced keys, so the rule is an anti-join against the
-stored keys followed by an append; one writer at a time is assumed.
+stored keys followed by an append; one writer at a time is assumed. Only a
+restatement, which is asked for by name, puts other rows in place of stored ones.
 """
 
 from __future__ import annotations
@@ -12,11 +13,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.config import MAIN_KEY, MEASURE_COLS, RUN_COL
-from tickloom.operators.contracts import FRONT_MONTH_SERIES_SQL
+from tickloom.operators.contracts import FRONT_MONTH_SERIES_SQL, first_per_key
 from tickloom.schemas import MAIN, STAGE
 from tickloom.sources import fs
 
@@ -25,32 +26,44 @@ STAGE_COLUMNS: tuple[str, ...] = tuple(f.name for f in STAGE.fields)
 _PART = "trade_date"
 
 
+# The stage has two places for its rows, and a small file that names the one in use.
+_STAGE_PLACES = ("a", "b")
+_IN_USE = "_in_use"
+
+
+def current_stage(spark: SparkSession, path: str) -> str:
+    """The folder that holds the rows of the stage table at path."""
+    return f"{path.rstrip('/')}/{fs.read_text(spark, f'{path}/{_IN_USE}') or _STAGE_PLACES[0]}"
+
+
 def replace_stage(bars: DataFrame, path: str) -> DataFrame:
     """Empty the stage table at path and refill it with bars; return the table read back.
 
-    The new rows are first written beside it, so a malformed row fails the load while
-    the old stage still stands. Spark's overwrite then removes the old files before
-    the new ones are committed. The table is partitioned by run date, so each later
-    step can prune to its runs, and rows are gathered by run date first, so the
-    number of files follows the runs and their size.
+    The new rows go to the place not in use, over what the load before the last left
+    there. Only when all are written does the table switch to them, in one step. So a
+    load that fails anywhere, on a malformed row or while writing, leaves the old
+    stage readable, and no reader sees a mix. The table is partitioned by run date, so
+    each later step can prune to its runs, and rows are gathered by run date first, so
+    the number of files follows the runs and their size.
     """
     spark = bars.sparkSession
-    ready = fs.fresh_child(path.rstrip("/").rpartition("/")[0] or path, "stage-ready")
-    bars.select(*STAGE_COLUMNS).write.parquet(ready)
+    first, second = _STAGE_PLACES
+    target = second if current_stage(spark, path).endswith(f"/{first}") else first
     (
-        read_stage(spark, ready)
+        bars.select(*STAGE_COLUMNS)
         .hint("rebalance", RUN_COL)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(RUN_COL)
-        .parquet(path)
+        .parquet(f"{path.rstrip('/')}/{target}")
     )
-    fs.remove_own(spark, ready)
+    fs.write_text(spark, f"{path.rstrip('/')}/{_IN_USE}", target)
     return read_stage(spark, path)
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     """The stage table at path, in stage column order (run_date first)."""
-    return spark.read.schema(STAGE).parquet(path).select(*STAGE_COLUMNS)
+    return spark.read.schema(STAGE).parquet(current_stage(spark, path)).select(*STAGE_COLUMNS)
 
 
 def new_rows_only(
@@ -64,9 +77,48 @@ def new_rows_only(
     Stored values are not compared. The per-key choice is a top-1 window over the
     few runs that share a minute and product.
     """
-    w = Window.partitionBy(*key).orderBy(*order)
-    first = rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
-    return first.join(stored.select(*key), list(key), "left_anti")
+    return first_per_key(rows, key, order).join(stored.select(*key), list(key), "left_anti")
+
+
+def restate_rows(
+    rows: DataFrame,
+    table: MainTable,
+    changes_path: str,
+    key: Sequence[str] = MAIN_KEY,
+    order: Sequence[str] = (RUN_COL,),
+) -> DataFrame:
+    """Store rows (first by order per key) in place of what the table holds for their keys.
+
+    Returns key and change of each: added (was not stored), replaced (at least one
+    measure differed) or same (all equal, NULL equal to NULL). These are written to
+    changes_path, a new folder, before the table changes. Only rows that are added or
+    differ are stored, so running it again stores nothing.
+    """
+    spark = rows.sparkSession
+    lo, hi = rows.agg(F.min("datetime"), F.max("datetime")).first()
+    stored = table.read(spark, lo, hi) if lo is not None else spark.createDataFrame([], MAIN)
+    stored = stored.select(*key, F.struct(*MEASURE_COLS).alias("_stored"))
+    same = F.lit(True)
+    for m in MEASURE_COLS:
+        same &= F.col(m).eqNullSafe(F.col(f"_stored.{m}"))
+    change = F.when(F.col("_stored").isNull(), "added").when(same, "same").otherwise("replaced")
+    judged = first_per_key(rows, key, order).join(stored, list(key), "left").withColumn("change", change)
+    judged.select(*key, *MEASURE_COLS, "change").write.parquet(changes_path)
+    judged = spark.read.parquet(changes_path)
+    differ = judged.where(F.col("change") != "same")
+    if not differ.isEmpty():
+        table.replace(differ)
+    return judged.select(*key, "change")
+
+
+def stored_within(stored: DataFrame, times: DataFrame) -> DataFrame:
+    """The stored rows in the range of minutes that times (with a datetime column) covers.
+
+    The range is found first, with one small aggregate, so that the bounds reach the
+    scan of the stored table and skip its other files and row groups.
+    """
+    lo, hi = times.agg(F.min("datetime"), F.max("datetime")).first()
+    return stored.where(F.lit(False) if lo is None else F.col("datetime").between(wall_clock(lo), wall_clock(hi)))
 
 
 def wall_clock(t: datetime) -> Column:
@@ -76,11 +128,13 @@ def wall_clock(t: datetime) -> Column:
 
 @dataclass(frozen=True)
 class MainTable:
-    """The stored continuous series: Parquet folders of rows that are never updated.
+    """The stored continuous series: Parquet folders of rows that are never changed in place.
 
     ``path`` is the folder new rows are appended to, partitioned by trade date.
     ``snapshots`` are folders or files of rows stored before (for example an
-    export of the table kept elsewhere); they are read, never written.
+    export of the table kept elsewhere); they are read, never written. Restated
+    rows lie in a folder beside path, one version for each restatement; the latest
+    version of a key counts instead of the row stored for it.
     """
 
     path: str
@@ -92,21 +146,31 @@ class MainTable:
         The bounds prune the appended folder by trade-date partition and every
         file by its row-group statistics.
         """
+
+        def of_dates(df: DataFrame) -> DataFrame:
+            return df if lo is None else df.where(F.col(_PART).between(*[wall_clock(t).cast("date") for t in (lo, hi)]))
+
         parts = [spark.read.schema(MAIN).parquet(*self.snapshots).select(*MAIN_COLUMNS)] if self.snapshots else []
         if fs.has_data_files(spark, self.path):
-            own = spark.read.parquet(self.path)
-            if lo is not None:
-                own = own.where(F.col(_PART).between(*[wall_clock(t).cast("date") for t in (lo, hi)]))
+            own = of_dates(spark.read.parquet(self.path))
             parts.append(own.select(*[F.col(c).cast(MAIN[c].dataType) for c in MAIN_COLUMNS]))
-        if not parts:
-            return spark.createDataFrame([], MAIN)
-        out = parts[0]
+        out = parts[0] if parts else spark.createDataFrame([], MAIN)
         for p in parts[1:]:
             out = out.unionByName(p)
+        if self._versions(spark):
+            versions = of_dates(spark.read.parquet(self.restated))
+            latest = versions.groupBy(*MAIN_KEY).agg(F.max_by(F.struct(*MEASURE_COLS), "version").alias("row"))
+            out = out.join(latest.select(*MAIN_KEY), list(MAIN_KEY), "left_anti")
+            out = out.unionByName(latest.select(*MAIN_KEY, "row.*"))
         if lo is not None:
             out = out.where(F.col("datetime").between(wall_clock(lo), wall_clock(hi)))
         return out
 
+    @property
+    def restated(self) -> str:
+        """The folder of restated rows."""
+        return f"{self.path.rstrip('/')}-restated"
+
     def append(self, rows: DataFrame) -> None:
         """Append rows (main columns) in trade-date partitions, sorted for tight file statistics.
 
@@ -114,6 +178,24 @@ class MainTable:
         it touches rather than one per task and date; a date holds at most one
         row per product and minute, so no cluster can grow with the data.
         """
+        self._write(rows, self.path)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Let rows, one for a key, count from now on, whether their keys are stored or not.
+
+        They are written out of readers' sight and become the newest version in one
+        rename, so a failure before it leaves the table as it was.
+        """
+        spark = rows.sparkSession
+        ready = fs.fresh_child(self.restated, "_ready")
+        self._write(rows, ready)
+        fs.move_new(spark, ready, f"{self.restated}/version={max(self._versions(spark), default=0) + 1}")
+
+    def _versions(self, spark: SparkSession) -> list[int]:
+        return [int(d.rpartition("=")[2]) for d in fs.list_dirs(spark, self.restated) if "/version=" in d]
+
+    @staticmethod
+    def _write(rows: DataFrame, path: str) -> None:
         (
             rows.select(*MAIN_COLUMNS)
             .withColumn(_PART, F.to_date("datetime"))
@@ -121,7 +203,7 @@ class MainTable:
             .sortWithinPartitions(_PART, "commodity_id", "datetime")
             .write.mode("append")
             .partitionBy(_PART)
-            .parquet(self.path)
+            .parquet(path)
         )
 
 
