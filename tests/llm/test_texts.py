@@ -148,6 +148,18 @@ def test_repeats_of_over_fifty_words_are_cut(spark):
     assert [got[i].text for i in (2, 3)] == texts[2:]
 
 
+def test_short_repeats_side_by_side_stay(spark):
+    rng = random.Random(11)
+    one, other = _words(rng, 30), _words(rng, 30)
+    texts = [f"{_words(rng, 60)} {one} {other} {_words(rng, 60)}", f"{one} {_words(rng, 60)}", f"{_words(rng, 60)} {other}"]
+    letters = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(250))
+    texts += [letters + "甲", "乙" + letters]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert [got[i] for i in range(3)] == texts[:3]
+    assert (got[3], got[4]) == ("甲", "乙")
+
+
 def test_different_texts_of_one_id_stay_and_copies_without_id_go(spark):
     rng = random.Random(9)
     one, other, third = (_words(rng, 60) for _ in range(3))

@@ -24,7 +24,7 @@ from tickloom.llm.tables import ship_package
 
 # Texts encoded at a time, in bytes, and words remembered between them.
 _SLICE = 4 << 20
-_REMEMBERED = 300_000
+_REMEMBERED = 150_000
 
 
 def _byte_letters() -> list[str]:
@@ -138,11 +138,15 @@ class WordBpe:
         ids = token[left].astype("<u4").tobytes()
         self.known.update(zip(words, (ids[i:j] for i, j in zip(count[:-1].tolist(), count[1:].tolist()))))
 
+    def forget(self) -> None:
+        """Keep only the special tokens' encodings."""
+        self.known = {s: self.known[s] for s in self.special}
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers; None is an empty text."""
         split = [self.words(t) if t else [] for t in texts]
         if len(self.known) > _REMEMBERED:
-            self.known = {s: self.known[s] for s in self.special}
+            self.forget()
         if new := list({w for words in split for w in words} - self.known.keys()):
             self.learn(new)
         get = self.known.__getitem__
@@ -185,6 +189,7 @@ def _encoding(tokenizer):
         for batch in batches:
             for part in _slices(batch, "text"):
                 yield _with(part, "ids", pa.array(bpe.encode(part.column("text").to_pylist()), pa.binary()))
+        bpe.forget()
 
     return run
 

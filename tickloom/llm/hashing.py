@@ -78,10 +78,10 @@ def text_slices(column, size: int = _SLICE) -> Iterator[tuple[int, np.ndarray, n
         at = to
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, A-Z read as a-z, and the index of each text's first word (one more at the end)."""
+def word_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all texts start and end."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     word = _WORD_BYTE[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
@@ -89,8 +89,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     first[edges] = word[edges]
     last[edges - 1] = word[edges - 1]
-    starts = np.flatnonzero(first)
-    return mix(Fingerprints(data, fold_case=True).of(starts, np.flatnonzero(last) + 1)), np.searchsorted(starts, offsets)
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, A-Z read as a-z, and the index of each text's first word (one more at the end)."""
+    starts, ends = word_edges(data, offsets)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    return mix(Fingerprints(data, fold_case=True).of(starts, ends)), np.searchsorted(starts, offsets)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

@@ -11,7 +11,6 @@ that the trees haven't seen turns the margin into a chance.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -22,13 +21,12 @@ from pyspark.sql import types as T
 
 from tickloom.llm.tables import Scratch
 
-# Labelled texts to learn from at most, and lexicon entries to keep.
+# Labelled texts to learn from at most.
 LABELLED = 12_000
-LEXICON = 2_000
 # Evidence (a log-likelihood ratio) that a term must show; by chance, one term in a million does.
 EVIDENCE = 25.0
 _STARTS = (5, 6, 7, 8)
-_REMEMBERED = 300_000
+_REMEMBERED = 100_000
 
 # Second-person words in English, German, French and Spanish.
 SECOND_PERSON = frozenset(
@@ -67,12 +65,12 @@ class _Reader:
     def __init__(self, lexicon: dict[str, float]):
         self.lexicon = lexicon
         self.index: dict[str, int] = {}
-        self.rows: list[tuple[float, ...]] = []
+        self.table = None
 
     def _weight(self, word: str) -> float:
         return max(map(self.lexicon.get, _terms(word), [0.0] * 5))
 
-    def _add(self, token: str) -> int:
+    def _row(self, token: str) -> tuple[float, ...]:
         core = token.strip(".,;:!?\"'()[]{}|<>")
         plain = _letters(token.lower())
         weight = self._weight(plain)
@@ -80,37 +78,45 @@ class _Reader:
         shown = self._weight(_letters(core.lower().translate(_DISGUISE))) if disguised else 0.0
         letters = sum(map(str.isalpha, token))
         capitals = sum(map(str.isupper, token))
-        self.rows.append(
-            (
-                max(weight, shown),
-                max(weight, shown) > 0,
-                plain in SECOND_PERSON,
-                disguised and shown > 0,
-                disguised,
-                capitals,
-                letters > 2 and capitals == letters,
-                sum(not c.isalnum() for c in token),
-                token.count("!"),
-                letters,
-            )
+        return (
+            max(weight, shown),
+            max(weight, shown) > 0,
+            plain in SECOND_PERSON,
+            disguised and shown > 0,
+            disguised,
+            capitals,
+            letters > 2 and capitals == letters,
+            sum(not c.isalnum() for c in token),
+            token.count("!"),
+            letters,
         )
-        self.index[token] = len(self.rows) - 1
-        return len(self.rows) - 1
+
+    def _learn(self, tokens: list[str]) -> None:
+        """Add tokens that are not known yet; the table grows by doubling."""
+        import numpy as np
+
+        n = len(self.index)
+        if self.table is None or n + len(tokens) > len(self.table):
+            table = np.zeros((2 * (n + len(tokens)), 10), np.float32)
+            if n:
+                table[:n] = self.table[:n]
+            self.table = table
+        self.table[n : n + len(tokens)] = [self._row(t) for t in tokens]
+        self.index.update(zip(tokens, range(n, n + len(tokens))))
 
     def features(self, texts: list[str | None]):
         import numpy as np
 
         if len(self.index) > _REMEMBERED:
-            self.index, self.rows = {}, []
+            self.index, self.table = {}, None
         split = [(t or "").split() for t in texts]
-        for token in {w for tokens in split for w in tokens} - self.index.keys():
-            self._add(token)
-        table = np.array(self.rows, np.float64).reshape(-1, 10)
+        if new := list({w for tokens in split for w in tokens} - self.index.keys()):
+            self._learn(new)
         out = np.zeros((len(texts), len(FEATURES)))
         for i, tokens in enumerate(split):
             if tokens:
                 at = np.fromiter(map(self.index.__getitem__, tokens), np.int64, len(tokens))
-                seen = table[at]
+                seen = self.table[at].astype(np.float64)
                 n, total = len(tokens), seen.sum(0)
                 hits, people = np.flatnonzero(seen[:, 1]), np.flatnonzero(seen[:, 2])
                 near = 0
@@ -136,29 +142,30 @@ class _Reader:
         return out
 
 
-@lru_cache(2)
-def _reader(lexicon: tuple[tuple[str, float], ...]) -> _Reader:
-    return _Reader(dict(lexicon))
-
-
 def _with_features(df: DataFrame, lexicon, columns: list[str]) -> DataFrame:
-    """row, a struct of the given columns of df, and features, an array of doubles."""
+    """row, a struct of the given columns of df, and features, an array of doubles.
+
+    A text that is among the columns travels once, within row.
+    """
     shared = df.sparkSession.sparkContext.broadcast(lexicon)
 
     def run(batches):
         import pyarrow as pa
 
-        reader = _reader(shared.value)
+        # A reader lives as long as its task, so what it remembers does not pile up in the worker.
+        reader = _Reader(dict(shared.value))
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 part = batch.slice(i, 1000)
-                values = reader.features(part.column("text").to_pylist())
+                texts = part.column("row").field("text") if carried else part.column("text")
+                values = reader.features(texts.to_pylist())
                 packed = pa.ListArray.from_arrays(
                     pa.array(range(0, values.size + 1, len(FEATURES)), pa.int32()), pa.array(values.ravel())
                 )
                 yield pa.RecordBatch.from_arrays([part.column("row"), packed], ["row", "features"])
 
-    read = df.select(F.struct(*[df[c] for c in columns]).alias("row"), "text")
+    carried = "text" in columns
+    read = df.select(F.struct(*[df[c] for c in columns]).alias("row"), *([] if carried else ["text"]))
     schema = T.StructType([read.schema["row"], T.StructField("features", T.ArrayType(T.DoubleType()))])
     return read.mapInArrow(run, schema).withColumn("features", array_to_vector("features"))
 
@@ -178,8 +185,11 @@ def _term_counts(batches):
         yield pd.DataFrame({"term": terms, "in_toxic": [counts[1][t] for t in terms], "in_clean": [counts[0][t] for t in terms]})
 
 
-def _lexicon(learn: DataFrame) -> tuple[tuple[str, float], ...]:
-    """The terms that mark toxic texts, with how much likelier they are there (log scale)."""
+def _lexicon(learn: DataFrame, needed: float = EVIDENCE) -> tuple[tuple[str, float], ...]:
+    """The terms that mark toxic texts with the needed evidence, and how much likelier they are there (log scale).
+
+    The labelled texts are bounded in number, and so are the terms that enough of them share.
+    """
     size = {r["toxic"]: r["count"] for r in learn.groupBy("toxic").count().collect()}
     share = size.get(1, 0) / max(1, sum(size.values()))
     if not 0 < share < 1:
@@ -190,9 +200,8 @@ def _lexicon(learn: DataFrame) -> tuple[tuple[str, float], ...]:
     n = F.col("a") + F.col("b")
     evidence = 2 * (F.col("a") * F.log(F.col("a") / (n * share)) + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / (n * (1 - share)))).otherwise(0))
     weight = F.log((F.col("a") + 0.5) / (F.col("b") + 0.5) * ((1 - share) / share))
-    needed = min(EVIDENCE, 0.2 * size[1] * 2)  # a handful of labels can't show more
-    kept = counted.where((weight > 1) & (evidence >= needed) & (F.length("term") > 2)).select("term", weight.alias("weight"), evidence.alias("evidence"))
-    return tuple((r["term"], r["weight"]) for r in kept.orderBy(F.desc("evidence"), "term").limit(LEXICON).collect())
+    kept = counted.where((weight > 1) & (evidence >= needed) & (F.length("term") > 2)).select("term", weight.alias("weight"))
+    return tuple((r["term"], r["weight"]) for r in kept.orderBy("term").collect())
 
 
 @dataclass(frozen=True)
