@@ -19,10 +19,9 @@ from tickloom.llm.tables import Scratch
 from tickloom.llm.toxicity import fit_toxicity
 
 
-# Repeated passages of more words than this go; they have at least SHORTEST bytes, a letter and a space for each word.
-WORDS = 50
-SHORTEST = 2 * WORDS + 1
-LONG = 400
+# Passages of so many words that occur again go; they have a letter for each word, and blanks between.
+WORDS = 51
+SHORTEST = 2 * WORDS - 1
 
 
 def _carried(docs: DataFrame, *columns: str | Column) -> DataFrame:
@@ -33,8 +32,10 @@ def _carried(docs: DataFrame, *columns: str | Column) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that a model of the labelled ones doesn't find toxic."""
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = model.score(_carried(docs, "text"), ["doc"])
-    return scored.where(F.col("score") < queries.TOXIC_FROM).select("doc.*")
+    # All columns but the text go by numbers, so that none can clash with the score.
+    names = ["text" if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)]
+    clean = model.score(docs.toDF(*names), names).where(F.col("score") < queries.TOXIC_FROM)
+    return clean.select(*[F.col(n).alias(c) for n, c in zip(names, docs.columns)])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,35 +47,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return named.select("name", "doc").join(kept, "name", "left_semi").dropDuplicates(["name"]).select("doc.*")
 
 
-def _without(text: Column, spans: Column) -> Column:
-    """The bytes of a text outside of spans."""
-
-    def piece(start: Column, end: Column) -> Column:
-        return F.substring(text.cast("binary"), (start + 1).cast("int"), (end - start).cast("int"))
-
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit(b"").alias("out"))
-    return F.aggregate(
-        spans,
-        begin,
-        lambda done, s: F.struct(s["end"].alias("at"), F.concat(done["out"], piece(done["at"], s["start"])).alias("out")),
-        lambda done: F.concat(done["out"], piece(done["at"], F.octet_length(text))),
-    )
-
-
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without passages of over 50 words that occur more than once; those with nothing left go.
 
-    Repeats of LONG bytes go whatever their words, for scripts without spaces. A cut can fall inside a character; its other bytes go too.
+    A cut can fall inside a character where a text has no blanks; its other bytes go too.
     """
-    cut = without_repeats(_carried(docs, "text"), passage=SHORTEST)
-
-    def counts(span: Column) -> Column:
-        size = span["end"] - span["start"]
-        held = F.substring(F.col("text").cast("binary"), (span["start"] + 1).cast("int"), size.cast("int"))
-        words = F.split(F.trim(F.call_function("make_valid_utf8", held.cast("string"))), r"\s+")
-        return (size >= LONG) | (F.size(words) > WORDS)
-
-    cut = cut.withColumn("spans", F.filter("spans", counts)).withColumn("kept", _without(F.col("text"), F.col("spans")))
+    cut = without_repeats(_carried(docs, "text"), passage=SHORTEST, words=WORDS)
     whole = F.size("spans") == 0
     rest = F.replace(F.call_function("make_valid_utf8", F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     cut = cut.where(whole | (F.octet_length("kept") > 0)).withColumn("text", F.when(whole, F.col("text")).otherwise(rest))
