@@ -96,12 +96,46 @@ def test_shards_are_even_whole_and_gapless(docs):
     assert (rows.groupby(["text_crc32", "size"])["shard"].nunique() == 1).all()
 
 
-def test_a_shortage_stays_with_the_siblings():
+def _shared(spark, room, weights, budget):
+    leaves = spark.createDataFrame([(list(k), n) for k, n in room.items()], "leaf array<string>, room long")
+    return {tuple(r.leaf): r.part for r in share_budget(leaves, weights, budget, len(next(iter(room)))).collect()}
+
+
+def test_a_shortage_stays_with_the_siblings(spark):
     room = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 1000}
-    parts = share_budget(room, {}, 200)
+    parts = _shared(spark, room, {}, 200)
     assert parts == pytest.approx({("a", "x"): 10, ("a", "y"): 90, ("b", "x"): 100})
-    parts = share_budget({("a", "x"): 10, ("a", "y"): 20, ("b", "x"): 1000}, {}, 200)
+    parts = _shared(spark, {("a", "x"): 10, ("a", "y"): 20, ("b", "x"): 1000}, {}, 200)
     assert parts == pytest.approx({("a", "x"): 10, ("a", "y"): 20, ("b", "x"): 170})
+    # What a leaf of weight 0 leaves unused goes to the other branch.
+    parts = _shared(spark, {("a", "x"): 500, ("a", "y"): 10, ("b", "x"): 1000}, {("a", "x"): 0}, 200)
+    assert parts == pytest.approx({("a", "y"): 10, ("b", "x"): 190})
+
+
+def _poured(room, weights, budget, above=()):
+    """The budget shared out in small steps: each goes to the open child that has least for its weight."""
+    if above in room:
+        return {above: budget}
+    children = sorted({path[: len(above) + 1] for path in room if path[: len(above)] == above})
+    most = {c: sum(n for path, n in room.items() if path[: len(c)] == c) for c in children}
+    part = dict.fromkeys(children, 0)
+    for _ in range(int(budget)):
+        able = [c for c in children if part[c] < most[c]]
+        if not able:
+            break
+        part[min(able, key=lambda c: part[c] / weights.get(c, 1))] += 1
+    return {path: n for c in children for path, n in _poured(room, weights, part[c], c).items()}
+
+
+def test_budgets_match_pouring_them_out_step_by_step(spark):
+    rng = random.Random(6)
+    room = {(a, b, c): rng.randint(1, 900) for a in "ab" for b in "cde" for c in "fgh" if rng.random() < 0.8}
+    weights = {("a",): 3, ("a", "c"): 2, ("b", "d"): 5, ("b", "d", "f"): 4}
+    for budget in (100, 2500, 10**5):
+        want = _poured(room, weights, budget)
+        got = _shared(spark, room, weights, budget)
+        assert set(got) == set(want) and sum(got.values()) == pytest.approx(min(budget, sum(room.values())))
+        assert all(abs(got[k] - want[k]) <= 3 for k in want)
 
 
 def test_mixture_takes_each_leaf_up_to_its_budget(spark):

@@ -34,35 +34,40 @@ def text_tokens(text: str | Column = "text") -> Column:
     return F.floor(F.octet_length(text) / 4) + 1
 
 
-def share_budget(room: dict[tuple, float], weights: Mapping[tuple, float], budget: float) -> dict[tuple, float]:
-    """Each leaf's part of the budget. room is what a leaf can use; weights are relative among siblings (default 1)."""
-
-    def give(leaves: dict[tuple, float], depth: int, budget: float) -> dict[tuple, float]:
-        if depth and all(len(path) == depth for path in leaves):
-            return {path: min(budget, most) for path, most in leaves.items()}
-        children: dict[tuple, dict[tuple, float]] = {}
-        for path, most in leaves.items():
-            children.setdefault(path[: depth + 1], {})[path] = most
-        most = {c: sum(held.values()) for c, held in children.items()}
-        part = dict.fromkeys(children, 0.0)
-        open_ = {c for c in children if weights.get(c, 1.0) > 0 and most[c] > 0}
-        left = budget
-        while open_ and left > 1e-9:
-            total = sum(weights.get(c, 1.0) for c in open_)
-            wish = {c: part[c] + left * weights.get(c, 1.0) / total for c in open_}
-            full = {c for c in open_ if wish[c] >= most[c]}
-            for c in full or open_:
-                part[c] = min(wish[c], most[c])
-            left = budget - sum(part.values())
-            if not full:
-                break
-            open_ -= full
-        out: dict[tuple, float] = {}
-        for c, held in children.items():
-            out |= give(held, depth + 1, part[c])
-        return out
-
-    return give(room, 0, budget) if room else {}
+def _weight(weights: Mapping[tuple, float], path: Column) -> Column:
+    """The weight of a path among its siblings; 1 if none is given."""
+    given = F.lit(None).cast("double")
+    for named, weight in weights.items():
+        given = F.when(path == F.array(*[F.lit(str(v)) for v in named]), F.lit(float(weight))).otherwise(given)
+    return F.coalesce(given, F.lit(1.0))
+
+
+def share_budget(leaves: DataFrame, weights: Mapping[tuple, float], budget: float, depth: int) -> DataFrame:
+    """leaf and part: each leaf's part of the budget, shared out one level at a time.
+
+    leaves holds leaf, an array of depth level values, and room, what it can use;
+    weights are relative among siblings (default 1). A leaf below a weight of 0 can't
+    use anything, so its branch counts without it. It gets no row.
+    """
+    paths = [F.slice("leaf", 1, d + 1) for d in range(depth)]
+    usable = leaves.where(F.col("room") > 0)
+    for path in paths:
+        usable = usable.where(_weight(weights, path) > 0)
+    parts = leaves.sparkSession.range(1).select(F.array().cast("array<string>").alias("above"), F.lit(float(budget)).alias("given"))
+    for d, path in enumerate(paths):
+        nodes = usable.groupBy(path.alias("node")).agg(F.sum("room").cast("double").alias("room"))
+        nodes = nodes.withColumn("weight", _weight(weights, F.col("node"))).withColumn("above", F.slice("node", 1, d))
+        # Siblings that need the least for their weight are filled first. One is full if an even share of what is left is enough.
+        w = Window.partitionBy("above").orderBy(F.col("room") / F.col("weight"), "node")
+        among, so_far = Window.partitionBy("above"), w.rowsBetween(Window.unboundedPreceding, 0)
+        earlier = F.sum("room").over(so_far) - F.col("room")
+        open_weight = F.sum("weight").over(among) - F.sum("weight").over(so_far) + F.col("weight")
+        full = F.col("room") * open_weight <= (F.col("given") - earlier) * F.col("weight")
+        nodes = nodes.join(parts, "above").withColumn("full", full)
+        left = F.col("given") - F.coalesce(F.sum(F.when(F.col("full"), F.col("room"))).over(among), F.lit(0.0))
+        even = left * F.col("weight") / F.sum(F.when(~F.col("full"), F.col("weight"))).over(among)
+        parts = nodes.select(F.col("node").alias("above"), F.when(F.col("full"), F.col("room")).otherwise(F.least(even, "room")).alias("given"))
+    return parts.select(F.col("above").alias("leaf"), F.col("given").alias("part"))
 
 
 def mix_sources(
@@ -91,17 +96,19 @@ def mix_sources(
     content = F.xxhash64(F.lit(seed), *[docs[f.name] for f in docs.schema if "map<" not in f.dataType.simpleString()])
     known = scratch.save(docs.select(leaf.alias("leaf"), size.alias("tokens"), content.alias("content")))
     leaves = known.groupBy("leaf").agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows"))
-    leaves = leaves.collect()
-    held = {tuple(r["leaf"]): r["tokens"] for r in leaves}
-    total = sum(held.values()) if budget is None else budget
-    parts = share_budget({k: n * max_epochs for k, n in held.items()}, weights, total)
-    plan = [
-        (r["leaf"], int(part // r["tokens"]), int(part % r["tokens"]), int(r["rows"] // _BIN_ROWS + 1))
-        for r in leaves
-        for part in [parts[tuple(r["leaf"])]]
-    ]
+    leaves = scratch.save(leaves)
+    if budget is None:
+        budget = leaves.agg(F.sum("tokens")).first()[0] or 0
+    room = leaves.select("leaf", (F.col("tokens") * max_epochs).alias("room"))
+    whole = F.floor(F.col("part") / F.col("tokens"))
+    plan = leaves.join(share_budget(room, weights, budget, len(levels)), "leaf").select(
+        "leaf",
+        whole.cast("int").alias("whole"),
+        F.floor(F.col("part") - whole * F.col("tokens")).alias("rest"),
+        F.floor(F.col("rows") / _BIN_ROWS + 1).alias("bins"),
+    )
     # Saved, so that its size decides how it is joined.
-    plan = scratch.save(docs.sparkSession.createDataFrame(plan, "leaf array<string>, whole int, rest long, bins long"))
+    plan = scratch.save(plan)
 
     # The prefix of the last epoch: whole bins of the random order, then rows of the bin where it ends.
     order = F.xxhash64("content", "whole")

@@ -42,7 +42,8 @@ class _Anchors:
 
         from tickloom.llm.hashing import Fingerprints, mix
 
-        self.block = (passage * 16 // 25) // _BLOCKS
+        # A third of a passage is ranked: the rest lets anchors lie far apart.
+        self.block = passage * 8 // 25 // _BLOCKS
         reach = passage - _BLOCKS * self.block + 1
         starts = np.ones(len(data) + 1, np.int32)
         long_enough = np.diff(ends) >= passage
@@ -313,12 +314,10 @@ def without_repeats(docs: DataFrame, passage: int = 400, words: int | None = Non
     scratch = Scratch(docs.sparkSession, "repeated-passages")
     texts = docs.select("text", F.xxhash64("text").alias("text_hash")).where(F.octet_length("text") >= passage)
     ranks = [f"r{i}" for i in range(_BLOCKS)]
-    blocks = scratch.save(
-        texts.mapInArrow(_ranked(passage), "text_hash long, at int, " + ", ".join(f"{r} int" for r in ranks))
-    )
+    # Not saved: finding the anchors twice, once to see where to cut the sorted order, is cheaper than storing all.
+    blocks = texts.mapInArrow(_ranked(passage), "text_hash long, at int, " + ", ".join(f"{r} int" for r in ranks))
     pairs = _reranked(blocks, ranks[:2], scratch).drop(*ranks[:2])
     positions = _reranked(pairs, ["rank", *ranks[2:]], scratch)
-    scratch.drop(blocks)
 
     # The texts with repeated positions. Each task first reduces the copies it has to one.
     alive = scratch.save(positions.groupBy("text_hash").agg(F.collect_set("at").alias("alive")))
@@ -355,6 +354,7 @@ def without_repeats(docs: DataFrame, passage: int = 400, words: int | None = Non
         copies = copies.where(F.size(F.split(F.trim("text"), r"\s+")) >= words)
     copies = copies.groupBy("key").count().where("count > 1").select("key", F.lit(True).alias("copied"))
     changed = scratch.save(found.join(copies, "key", "full"))
+    scratch.drop(some)
 
     # The row's own columns travel under numbers, so that no name can clash.
     own = [c for c in docs.columns if c.lower() not in ("spans", "kept")]
