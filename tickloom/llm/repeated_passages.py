@@ -37,13 +37,12 @@ _SPANS = "array<struct<start:long,end:long>>"
 class _Anchors:
     """The anchors of a run of texts, each with the passage starts it stands for."""
 
-    def __init__(self, data, ends, passage: int):
+    def __init__(self, data, ends, passage: int, block: int):
         import numpy as np
 
         from tickloom.llm.hashing import Fingerprints, mix
 
-        # A third of a passage is ranked: the rest lets anchors lie far apart.
-        self.block = passage * 8 // 25 // _BLOCKS
+        self.block = block
         reach = passage - _BLOCKS * self.block + 1
         starts = np.ones(len(data) + 1, np.int32)
         long_enough = np.diff(ends) >= passage
@@ -68,7 +67,7 @@ class _Anchors:
         self.text = np.searchsorted(ends, self.low, "right") - 1
 
 
-def _ranked(passage: int):
+def _ranked(passage: int, block: int):
     """Each text's anchors with the ranks of their next blocks."""
 
     def run(batches):
@@ -79,7 +78,7 @@ def _ranked(passage: int):
 
         for batch in batches:
             for start, data, ends in text_slices(batch.column("text")):
-                found = _Anchors(data, ends, passage)
+                found = _Anchors(data, ends, passage, block)
                 if not len(found.at):
                     continue
                 keys = batch.column("text_hash").slice(start, len(ends) - 1).to_numpy()
@@ -98,7 +97,7 @@ def _ranked(passage: int):
     return run
 
 
-def _stretches(passage: int):
+def _stretches(passage: int, block: int):
     """For each surviving anchor, its start's rank and the rank of the whole stretch of passages."""
 
     def run(batches):
@@ -109,7 +108,7 @@ def _stretches(passage: int):
 
         for batch in batches:
             for start, data, ends in text_slices(batch.column("text")):
-                found = _Anchors(data, ends, passage)
+                found = _Anchors(data, ends, passage, block)
                 keys = batch.column("text_hash").slice(start, len(ends) - 1).to_numpy()
                 alive = batch.column("alive").slice(start, len(ends) - 1)
                 counts = np.diff(alive.offsets.to_numpy())
@@ -297,6 +296,28 @@ def _cut(text_at: int):
     return run
 
 
+def _repeated_stretches(stretches: DataFrame, some: DataFrame, passage: int, scratch: Scratch) -> DataFrame:
+    """text_hash, start and end of all stretches whose every passage occurs again."""
+    place = F.xxhash64("text_hash", "low")
+    kinds = stretches.groupBy("same_start", "whole").agg(
+        F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("all_repeated")
+    )
+    kinds = scratch.save(kinds)
+    mixed = kinds.groupBy("same_start").agg((F.min("whole") != F.max("whole")).alias("mixed")).where("mixed")
+    judged = stretches.join(kinds, ["same_start", "whole"])
+    sure = judged.where("all_repeated").select("text_hash", F.col("low").alias("start"), (F.col("high") + passage).alias("end"))
+    # One stretch of each kind stands for its equals.
+    edges = judged.where(place == F.col("first")).join(scratch.save(mixed), "same_start")
+    edges = edges.groupBy("text_hash").agg(F.collect_list(F.struct("low", "high")).alias("edges"))
+    single = scratch.save(
+        some.select("text_hash", "text")
+        .join(edges, "text_hash")
+        .mapInArrow(_passages(passage), "text_hash long, at long, rank long")
+    )
+    single = _repeated(single, "rank", scratch).select("text_hash", F.col("at").alias("start"), (F.col("at") + passage).alias("end"))
+    return sure.union(single)
+
+
 def without_repeats(docs: DataFrame, passage: int = 400, words: int | None = None, letters: int = 200) -> DataFrame:
     """docs with spans and kept: the repeated byte ranges of each text, and the rest of its bytes.
 
@@ -314,8 +335,10 @@ def without_repeats(docs: DataFrame, passage: int = 400, words: int | None = Non
     scratch = Scratch(docs.sparkSession, "repeated-passages")
     texts = docs.select("text", F.xxhash64("text").alias("text_hash")).where(F.octet_length("text") >= passage)
     ranks = [f"r{i}" for i in range(_BLOCKS)]
+    # The longer the blocks, the fewer positions only seem repeated; the shorter, the farther anchors lie apart.
+    block = passage * (8 if words else 16) // 25 // _BLOCKS
     # Not saved: finding the anchors twice, once to see where to cut the sorted order, is cheaper than storing all.
-    blocks = texts.mapInArrow(_ranked(passage), "text_hash long, at int, " + ", ".join(f"{r} int" for r in ranks))
+    blocks = texts.mapInArrow(_ranked(passage, block), "text_hash long, at int, " + ", ".join(f"{r} int" for r in ranks))
     pairs = _reranked(blocks, ranks[:2], scratch).drop(*ranks[:2])
     positions = _reranked(pairs, ["rank", *ranks[2:]], scratch)
 
@@ -324,26 +347,14 @@ def without_repeats(docs: DataFrame, passage: int = 400, words: int | None = Non
     once = texts.dropDuplicates(["text_hash"])
     some = scratch.save(once.join(alive, "text_hash").withColumn("key", text_key("text")))
     stretches = scratch.save(
-        some.mapInArrow(_stretches(passage), "text_hash long, low long, high long, same_start long, whole long")
-    )
-    place = F.xxhash64("text_hash", "low")
-    kinds = stretches.groupBy("same_start", "whole").agg(
-        F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("all_repeated")
-    )
-    kinds = scratch.save(kinds)
-    mixed = kinds.groupBy("same_start").agg((F.min("whole") != F.max("whole")).alias("mixed")).where("mixed")
-    judged = stretches.join(kinds, ["same_start", "whole"])
-    sure = judged.where("all_repeated").select("text_hash", F.col("low").alias("start"), (F.col("high") + passage).alias("end"))
-    # One stretch of each kind stands for its equals.
-    edges = judged.where(place == F.col("first")).join(scratch.save(mixed), "same_start")
-    edges = edges.groupBy("text_hash").agg(F.collect_list(F.struct("low", "high")).alias("edges"))
-    single = scratch.save(
-        some.select("text_hash", "text")
-        .join(edges, "text_hash")
-        .mapInArrow(_passages(passage), "text_hash long, at long, rank long")
+        some.mapInArrow(_stretches(passage, block), "text_hash long, low long, high long, same_start long, whole long")
     )
-    single = _repeated(single, "rank", scratch).select("text_hash", F.col("at").alias("start"), (F.col("at") + passage).alias("end"))
-    found = _merge(sure.union(single), some, scratch)
+    if words:  # the runs of words are compared themselves, so a shared start is enough here
+        repeated = _repeated(stretches.withColumn("at", F.col("low").cast("int")), "same_start", scratch)
+        repeated = repeated.select("text_hash", F.col("low").alias("start"), (F.col("high") + passage).alias("end"))
+    else:
+        repeated = _repeated_stretches(stretches, some, passage, scratch)
+    found = _merge(repeated, some, scratch)
 
     copies = docs.select(text_key("text").alias("key"), "text").where(F.col("key.n") >= passage)
     if words:
