@@ -127,5 +127,10 @@ def test_token_files_hold_every_text(spark, tmp_dir):
         assert r.offset == r.slot % 10 * 33
         held[r.slot] = shards[r.shard][r.offset // 33]
     assert sum(map(len, shards.values())) == len(index)
+    assert len(shards) == -(-len(index) // 10) and all(len(r) == 10 for i, r in shards.items() if i < len(shards) - 1)
     want = sorted(i for t in texts for i in encoding.encode_ordinary(t or ""))
     assert sorted(i for row in held.values() for i in row.tolist() if i != 50256) == want
+    # A document that fills a sequence of its own lies there in order.
+    for slot, (doc_id,) in ((r.slot, r.doc_ids) for r in index if len(r.doc_ids) == 1):
+        ids = [*encoding.encode_ordinary(texts[doc_id] or ""), 50256]
+        assert any(held[slot].tolist() == [*ids, *[50256] * 16][i : i + 16] for i in range(len(ids)))

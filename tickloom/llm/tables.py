@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from tickloom.workspace import new_job_dir
 
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -29,6 +31,17 @@ def ship_package(spark: SparkSession) -> None:
         context._has_tickloom = True
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession):
+    """Writes inside delete their shuffle files once they are done, rather than when the driver next collects garbage."""
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before)
+
+
 class Scratch:
     """One job's intermediate tables: each saved under a fresh folder, dropped once it is superseded."""
 
@@ -42,7 +55,8 @@ class Scratch:
         """Write df and return the table read back."""
         self.saved += 1
         path = f"{self.root}/{self.saved}"
-        df.write.parquet(path)
+        with shuffles_dropped(self.spark):
+            df.write.parquet(path)
         out = self.spark.read.schema(df.schema).parquet(path)
         out._scratch_path = path
         return out

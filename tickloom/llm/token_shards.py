@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.tables import Scratch
+from tickloom.llm.tables import Scratch, shuffles_dropped
 
 # The split pattern that goes with byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 4
+PASSES = 4
 
 
 def permuted(numbers, total: int, key: int):
@@ -144,13 +145,14 @@ def write_token_shards(
     placed = packed.join(starts, "part").withColumn("slot", slot_of(F.col("first") + F.col("number")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / per_shard))
     shards = max(1, -(-total // per_shard))
-    (
-        placed.select("shard", "slot", F.col("ids").cast("string").alias("record"))
-        .repartition(shards, "shard")
-        .sortWithinPartitions("shard", "slot")
-        .select("shard", "record")
-        .write.partitionBy("shard")
-        .text(path, lineSep="\n")
-    )
+    records = placed.select("shard", "slot", F.col("ids").cast("string").alias("record"))
+    # One task for each shard. The shards are written in PASSES parts, so that only a part of the records is in a shuffle.
+    per_pass = -(-shards // PASSES)
+    for start in range(0, shards, per_pass):
+        here = records.where(F.col("shard").between(start, start + per_pass - 1))
+        sent = here.repartitionById(min(per_pass, shards - start), (F.col("shard") - start).cast("int"))
+        with shuffles_dropped(spark):
+            writer = sent.sortWithinPartitions("slot").select("shard", "record").write.partitionBy("shard")
+            writer.mode("append" if start else "error").text(path, lineSep="\n")
     offset = (F.col("slot") % per_shard) * (2 * length + 1)
     return placed.select("slot", "shard", offset.alias("offset"), "doc_ids")
