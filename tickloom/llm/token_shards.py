@@ -152,7 +152,7 @@ def write_token_shards(
         here = records.where(F.col("shard").between(start, start + per_pass - 1))
         sent = here.repartitionById(min(per_pass, shards - start), (F.col("shard") - start).cast("int"))
         with shuffles_dropped(spark):
-            writer = sent.sortWithinPartitions("slot").select("shard", "record").write.partitionBy("shard")
+            writer = sent.sortWithinPartitions("shard", "slot").select("shard", "record").write.partitionBy("shard")
             writer.mode("append" if start else "error").text(path, lineSep="\n")
     offset = (F.col("slot") % per_shard) * (2 * length + 1)
     return placed.select("slot", "shard", offset.alias("offset"), "doc_ids")
