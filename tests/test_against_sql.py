@@ -26,6 +26,9 @@ ODD = [
     "insert_if_absent",
     "front_month_gaps",
     "load_report",
+    "trading_day_series",
+    "return_correlations",
+    "spread_leg_check",
 ]
 
 

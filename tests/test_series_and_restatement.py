@@ -50,6 +50,59 @@ def test_rolls_shift_earlier_prices_by_the_last_shared_gap(spark):
     assert [(got["MNX", m].close_price, got["MNX", m].adjustment) for m in range(2)] == [(50.0, 0.0), (70.0, 0.0)]
 
 
+def _tick(run, line, at, code, price, volume=1, product="NX"):
+    at = datetime.strptime(f"2025-03-{at}", "%Y-%m-%d %H:%M:%S")
+    return f"Daily_2025_03_{run:02}.csv", line, date(2025, 3, run), at, product, code, price, volume
+
+
+TICK = "source_file string, line_no long, run_date date, txn_dt timestamp_ntz, commodity_id string, expired_date string, price double, volume bigint"
+
+
+def test_trades_sent_again_count_once_on_their_trading_day(spark):
+    # Made-up ticks: Monday's file, and Tuesday's, which sends two of its trades again and one late.
+    ticks = [
+        _tick(3, 2, "03 14:59:00", "202503", 1.0), _tick(3, 3, "03 14:59:00", "202503", 1.0),
+        _tick(3, 4, "03 14:59:30", "202503", 2.0),
+        _tick(4, 2, "03 14:59:00", "202503", 1.0), _tick(4, 3, "03 14:59:00", "202503", 1.0),
+        _tick(4, 4, "03 14:59:00", "202503", 1.0), _tick(4, 5, "03 14:59:30", "202503", 3.0),
+        _tick(4, 6, "03 15:00:00", "202503", 4.0), _tick(4, 7, "04 15:00:00", "202504", None, product="AAF"),
+    ]
+    ticks = spark.createDataFrame(ticks, TICK)
+    got = [r for r in ops.trading_day_series(ticks, ticks).collect() if r.volume]
+    assert rows(got) == rows([
+        (date(2025, 3, 3), _t("03 14:59"), "NX", "202503", 1.0, 3.0, 1.0, 3.0, 5),
+        (date(2025, 3, 4), _t("03 15:00"), "NX", "202503", 4.0, 4.0, 4.0, 4.0, 1),
+        (date(2025, 3, 4), _t("04 15:00"), "AAF", "202504", None, None, None, None, 1),
+    ])
+    assert ops.trading_day_series(ticks.limit(0), ticks.limit(0)).count() == 0
+
+
+def test_correlations_pass_over_rolls_holes_and_missing_prices(spark):
+    # Made-up series: B moves as A does, C against it, D never moves, E has one common minute only.
+    closes = {"A": [1, 2, 1, 4, 4], "B": [3, 6, 3, 12, 12], "C": [4, 2, 4, 1, 1], "D": [5] * 5, "E": [1, 2, None, 0, 3]}
+    series = [_bar(3, f"03 09:0{i}", "202503", c, product=p) for p, all_ in closes.items() for i, c in enumerate(all_)]
+    # A roll in A is no move, a later run's row doesn't count, and a minute after a hole has no return.
+    series += [_bar(3, "03 09:05", "202504", 90, product=p) for p in "AB"] + [_bar(4, "03 09:01", "202503", 77, product="A")]
+    series += [_bar(3, "03 09:09", "202504", 5, product=p) for p in "AB"]
+    got = rows(ops.return_correlations(spark.createDataFrame(series, STAGE)).collect())
+    assert got == rows([
+        ("A", "B", 4, 1.0), ("A", "C", 4, -1.0), ("A", "D", 4, None), ("B", "C", 4, -1.0), ("B", "D", 4, None), ("C", "D", 4, None),
+    ])
+
+
+def test_spreads_meet_the_last_prices_of_their_legs(spark):
+    # Made-up ticks. The near leg last traded in an earlier file, hours before; the far leg in the same second.
+    ticks = [
+        _tick(3, 2, "03 09:00:00", "202503", 100.0), _tick(3, 3, "03 09:00:00", "202503", 101.0), _tick(3, 9, "03 10:00:00", "202503", None),
+        _tick(4, 2, "04 09:00:00", "202504", 110.0), _tick(4, 3, "04 09:00:00", "202503/202504", 8.5), _tick(4, 3, "04 09:00:00", "202503/202504", 8.5),
+        _tick(4, 4, "04 09:00:00", "202504", 999.0), _tick(4, 5, "04 09:00:01", "202503/202505", 7.0),
+        _tick(4, 6, "04 09:00:02", "202503/202504/202505", 7.0), _tick(4, 7, "04 09:00:02", "/202504", 7.0), _tick(4, 8, "04 09:00:02", "202503/202504", None),
+    ]
+    got = ops.spread_leg_check(spark.createDataFrame(ticks, TICK)).select("line_no", "near_last", "far_last", "deviation", "near_dt").collect()
+    at = datetime(2025, 3, 3, 9)
+    assert rows(got) == rows([(3, 101.0, 110.0, -0.5, at), (3, 101.0, 110.0, -0.5, at), (5, 101.0, None, None, at)])
+
+
 def test_sessions_take_their_minutes(spark):
     nan = float("nan")
     series = [

@@ -240,6 +240,22 @@ def back_adjusted_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.back_adjusted_series(sources.replace_stage(bars, f"{new_job_dir(spark, 'adjusted')}/stage"))
 
 
+def trading_day_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From raw ticks: each product's continuous series by trading day, every trade counted once."""
+    runs = ops.parse_tick_lines(_lines(spark, base_dir)).select(RUN_COL)
+    return ops.trading_day_series(_ticks(spark, base_dir), runs)
+
+
+def return_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From raw ticks: how closely each pair of products moves together minute by minute."""
+    return ops.return_correlations(ops.front_month_bars(_ticks(spark, base_dir)))
+
+
+def spread_leg_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every calendar-spread trade with the last prices of its two legs before it."""
+    return ops.spread_leg_check(_ticks(spark, base_dir))
+
+
 def series_daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily bars of each product's day and night sessions, from the stored series."""
     return ops.series_daily_bars(table(spark, base_dir, "bar_main"))

@@ -37,7 +37,8 @@ from tickloom.operators.quality import (
     repeated_ticks,
     volume_reconciliation,
 )
-from tickloom.operators.series import back_adjusted_series, series_daily_bars
+from tickloom.operators.series import back_adjusted_series, return_correlations, series_daily_bars, trading_day_series
+from tickloom.operators.spreads import spread_leg_check
 from tickloom.operators.ticks import (
     cast_measures,
     clean_ticks,
@@ -87,10 +88,13 @@ __all__ = [
     "order_ticks",
     "parse_tick_lines",
     "repeated_ticks",
+    "return_correlations",
     "running_max_before",
     "series_daily_bars",
+    "spread_leg_check",
     "stage_projection",
     "time_bucket",
+    "trading_day_series",
     "trim_keys",
     "validate_ticks",
     "volume_reconciliation",

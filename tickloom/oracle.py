@@ -7,7 +7,7 @@ disk, a streamed load) have no entry.
 
 from __future__ import annotations
 
-from tickloom.operators import bars, contracts, quality, series, ticks
+from tickloom.operators import bars, contracts, quality, series, spreads, ticks
 from tickloom.plans import backfill, restate
 from tickloom.sources import bar_files, manifest, tables
 
@@ -60,6 +60,9 @@ STATEMENTS: dict[str, str] = {
     "write_bars_csv": bar_files.BAR_FILE_SUMMARY_SQL,
     "back_adjusted_series": series.BACK_ADJUSTED_SERIES_SQL,
     "series_daily_bars": series.SERIES_DAILY_BARS_SQL,
+    "trading_day_series": series.TRADING_DAY_SERIES_SQL,
+    "return_correlations": series.RETURN_CORRELATIONS_SQL,
+    "spread_leg_check": spreads.SPREAD_LEG_CHECK_SQL,
     "restate_main": restate.RESTATE_MAIN_SQL,
     "range_backfill": backfill.RANGE_BACKFILL_SQL,
     "resume_after_stop": backfill.RANGE_BACKFILL_SQL,
