@@ -11,6 +11,7 @@ from tickloom.llm.near_vectors import near_vectors
 from tickloom.llm.token_shards import permuted, read_shard, write_token_shards
 from tickloom.llm.url_rules import judge_urls
 from tickloom.llm.vector_search import nearest_neighbours
+from tickloom.llm.vectors import to_matrix
 
 VECTORS = "vec_id long, embedding array<float>, component string, n_links int"
 
@@ -38,6 +39,14 @@ def test_links_match_brute_force(vectors):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(360, 366))
 
 
+def test_vectors_of_mixed_length_are_refused():
+    import pyarrow as pa
+
+    assert to_matrix(pa.array([[1, 2], [3, 4]])).tolist() == [[1, 2], [3, 4]] and len(to_matrix(pa.array([], pa.list_(pa.int64())))) == 0
+    with pytest.raises(ValueError, match="length"):
+        to_matrix(pa.array([[1.0, 2.0], [3.0, 4.0, 5.0, 6.0]]))
+
+
 def _at_cosine(rng, vector, cosine):
     side = rng.normal(size=len(vector))
     side -= side @ vector * vector

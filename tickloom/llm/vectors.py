@@ -15,9 +15,10 @@ def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
 def to_matrix(column):
     """An Arrow list column of equally long vectors as a matrix of doubles."""
     import numpy as np
+    import pyarrow.compute as pc
 
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    if len(column) and len(flat) % len(column):
+    if len(set(pc.list_value_length(column).to_pylist())) > 1:
         raise ValueError("vectors differ in length")
     return flat.reshape(len(column), -1) if len(column) else flat.reshape(0, 1)
 
