@@ -1,32 +1,37 @@
-"""Near-duplicate vectors: random cells find the links that join vectors to components, then all links are counted.
+"""Near-duplicate vectors by descent through a neighbour graph, then all links of its components are counted.
 
 1. Equal vectors become one node, so copies can't crowd out other neighbours.
-2. Random hyperplanes deal the nodes into small cells, more often the more hyperplanes
-   there are, as each parts some near pairs. All nodes of a cell are compared, and a cell hands on one link for each node that it joins to
-   others: enough for the components, however many near ones a node has.
-3. An audit compares a sample of nodes with all others. While it finds a link that
-   leads out of a component, the nodes are dealt again.
-4. Every node is compared with all of its component, block by block, and only the
+2. Each node keeps a short list of its nearest found so far. In each round, random
+   hyperplanes deal the nodes into small homes. A home brings along the neighbours
+   of its nodes, and compares all of them: neighbours of neighbours meet, and so do
+   a few that were strangers.
+3. Entries at the threshold or above join nodes to components. A list is full when
+   all its entries are that near; it is then enlarged by as many places for nodes of
+   other components, so that a dense group still finds what lies around it.
+4. When a round joins nothing more, an audit compares a sample of nodes with all
+   others. If a link leads out of a component, the lists double and the rounds go on.
+5. Every node is compared with all of its component, block by block, and only the
    number of links leaves the task.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.components import components, local_stars
+from tickloom.llm.components import components
 from tickloom.llm.tables import Scratch
 from tickloom.llm.vectors import to_matrix, unit, usable
 
-CELL = 512
-# The chance that a pair just at the threshold shares a cell in no deal.
-MISSED = 0.001
+# Entries of a neighbour list at first.
+PLACES = 5
+# How often the first round deals the nodes, while they have no lists to bring along.
+SEEDS = 6
+# About how many vectors a home compares, its nodes' neighbours included.
+ROOM = 1500
 AUDIT = 500
 _BLOCK = 2000
-# Deals whose copies of the vectors are on disk together.
-_TOGETHER = 8
 
 
 def _matrix(packed) -> np.ndarray:
@@ -42,12 +47,6 @@ def _pack(batches):
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("vec_id"), packed], ["row", "vec_id", "vector"])
 
 
-def deals_needed(bits: int, threshold: float) -> int:
-    """How often to deal by so many hyperplanes until all but MISSED of the pairs at the threshold have met."""
-    together = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** bits
-    return max(1, int(np.ceil(np.log(MISSED) / np.log1p(-np.clip(together, 1e-6, 1 - 1e-6)))))
-
-
 def _deal(bits: int, deals: range):
     """The cell of each node in each deal: its sides of that deal's random hyperplanes."""
 
@@ -60,21 +59,38 @@ def _deal(bits: int, deals: range):
             vectors = _matrix(pdf["vector"])
             for deal in deals:
                 planes = np.random.default_rng(deal).normal(size=(vectors.shape[1], bits))
-                cell = (vectors @ planes > 0) @ (1 << np.arange(bits))
-                yield pd.DataFrame({"deal": deal, "cell": cell.astype(np.int64), "node": pdf["node"]})
+                cell = (vectors @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64))
+                yield pd.DataFrame({"node": pdf["node"], "deal": deal, "cell": cell})
 
     return run
 
 
-def _join_up(threshold: float):
-    """Links that join the nodes of a cell as all links between them would."""
+def _highest(scores: np.ndarray, places: int):
+    """Row, column and score of the highest scores of each row; pairs ruled out have -inf."""
+    places = min(places, scores.shape[1])
+    column = np.argpartition(-scores, places - 1, axis=1)[:, :places]
+    row = np.repeat(np.arange(len(scores)), places)
+    score = scores[row, column.ravel()]
+    real = score > -np.inf
+    return row[real], column.ravel()[real], score[real]
+
+
+def _compare(threshold: float, places: int):
+    """The nearest of each node in a home, and the nearest of other components for those with a full list."""
 
     def run(pdf):
         import pandas as pd
 
-        node, vectors = pdf["node"].to_numpy(), _matrix(pdf["vector"])
-        a, b = np.nonzero(np.triu(vectors @ vectors.T >= threshold, 1))
-        return next(local_stars([pd.DataFrame({"a": node[a], "b": node[b]})]))
+        node, component, vectors = pdf["node"].to_numpy(), pdf["component"].to_numpy(), _matrix(pdf["vector"])
+        scores = vectors @ vectors.T
+        np.fill_diagonal(scores, -np.inf)
+        row, column, score = _highest(scores, places)
+        near = pd.DataFrame({"node": node[row], "other": node[column], "score": score, "away": False})
+        full = np.flatnonzero(np.bincount(row[score >= threshold], minlength=len(node)) >= places)
+        if not len(full):
+            return near
+        row, column, score = _highest(np.where(component[full][:, None] == component, -np.inf, scores[full]), places)
+        return pd.concat([near, pd.DataFrame({"node": node[full[row]], "other": node[column], "score": score, "away": True})])
 
     return run
 
@@ -132,37 +148,42 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         F.first("vector").alias("vector"), F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("smallest")
     )
     nodes = scratch.save(nodes)
-    bits = max(0, int(np.ceil(np.log2(max(1, nodes.count() / CELL)))))
-
-    def meet(deals: range) -> list[DataFrame]:
-        dealt = scratch.save(nodes.mapInPandas(_deal(bits, deals), "deal long, cell long, node long"))
-        # A crowded cell is compared in pairs of parts, so that no task holds all of it.
-        crowds = dealt.groupBy("deal", "cell").agg(F.ceil(F.count(F.lit(1)) / (2 * CELL)).alias("parts"))
-        crowds = scratch.save(crowds)
-        part = F.pmod(F.xxhash64("node", "deal"), F.col("parts"))
-        found = []
-        for first in deals[::_TOGETHER]:
-            some = dealt.where(F.col("deal").between(first, first + _TOGETHER - 1)).join(crowds, ["deal", "cell"])
-            some = some.withColumn("part", part).join(nodes.select("node", "vector"), "node")
-            some = some.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-            some = some.where("parts = 1 or part != other")
-            cells = some.groupBy("deal", "cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-            found.append(scratch.save(cells.applyInPandas(_join_up(threshold), "a long, b long")))
-        return found
-
-    links, dealt, more = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0), 0, deals_needed(bits, threshold)
+    total = nodes.count()
+    own = F.col("node")
+    lists = nodes.select("node", own.alias("other"), F.lit(1.0).alias("score")).limit(0)
+    found = nodes.select("node", own.alias("component")).limit(0)
+    places, deals, joined = PLACES, range(SEEDS), 0
+    home = ["deal", "cell", "part"]
     while True:
-        for met in meet(range(dealt, dealt + more)):
-            links = links.union(met)
-        dealt += more
-        more = dealt
+        placed = nodes.select("node", "vector").join(found, "node", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "node"))
+        size = max(1, ROOM // (2 * places + 1))
+        bits = max(0, int(np.ceil(np.log2(max(1, total / size)))))
+        dealt = scratch.save(nodes.select("node", "vector").mapInPandas(_deal(bits, deals), "node long, deal long, cell long"))
+        # A crowded cell makes several homes.
+        crowds = dealt.groupBy("deal", "cell").agg(F.ceil(F.count(F.lit(1)) / size).alias("parts"))
+        part = F.pmod(F.xxhash64("node", "deal"), "parts").alias("part")
+        homes = dealt.join(crowds, ["deal", "cell"]).select("node", "deal", "cell", part)
+        guests = lists.select("node", "other").join(homes, "node").select(F.col("other").alias("node"), *home)
+        met = homes.union(guests).distinct().join(placed, "node").groupBy(*home)
+        offers = met.applyInPandas(_compare(threshold, places), "node long, other long, score double, away boolean")
+        offers = offers.groupBy("node", "away", "other").agg(F.max("score").alias("score"))
+        place = F.row_number().over(Window.partitionBy("node", "away").orderBy(F.desc("score"), "other"))
+        lists = scratch.save(offers.withColumn("place", place).where(F.col("place") <= places).select("node", "other", "score"))
+        links = lists.where(F.col("score") >= threshold).select(own.alias("a"), F.col("other").alias("b"))
+        links = links.union(found.select("node", "component"))
         found = scratch.save(components(links, scratch).withColumnRenamed("id", "node"))
+        deals = range(deals.stop, deals.stop + 1)
+        before, joined = joined, found.where("node != component").count()
+        if joined > before:
+            continue
         placed = nodes.select("node", "vector").join(found, "node", "left")
         placed = placed.withColumn("component", F.coalesce("component", "node"))
         # The AUDIT nodes of smallest hashed name.
         drawn = placed.orderBy(F.xxhash64("node"), "node").limit(AUDIT).toPandas()
         if placed.mapInPandas(_astray(drawn, threshold), "a long, b long").isEmpty():
             break
+        places *= 2
 
     # Each node against its whole component, in blocks.
     sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
