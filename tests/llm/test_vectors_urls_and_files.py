@@ -32,11 +32,24 @@ def _cosines(vectors):
     return rows @ rows.T
 
 
-def test_links_match_brute_force(vectors):
-    linked = _cosines(vectors) >= 0.95
+def _expected(rows):
+    """Each row's number of links and the smallest row reachable, by comparing all pairs."""
+    rows = np.array(rows, float)
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    linked = rows @ rows.T >= 0.95
+    np.fill_diagonal(linked, True)
+    lowest = np.arange(len(rows))
+    for _ in rows:
+        lowest = np.array([lowest[near].min() for near in linked])
+    return list(zip((linked.sum(1) - 1).tolist(), lowest.tolist()))
+
+
+def test_links_and_components_match_brute_force(vectors):
+    rows = [r.embedding for r in vectors.where("vec_id < 360").orderBy("vec_id").collect()]
     got = {r.vec_id: r for r in near_vectors(vectors).collect()}
-    assert len(got) == 366 and [got[i].n_links for i in range(360)] == (linked.sum(1) - 1).tolist()
+    assert len(got) == 366 and [(got[i].n_links, got[i].component_id) for i in range(360)] == _expected(rows)
     assert all(got[i].n_links == 0 and got[i].kept for i in range(360, 366))
+    assert near_vectors(vectors.limit(0)).isEmpty()
 
 
 def test_vectors_of_mixed_length_are_refused():
@@ -64,15 +77,9 @@ def test_groups_of_copies_are_linked_with_each_other(spark, spread):
     assert {(r.n_links, r.component_id) for r in got} == {(23, 0)} and sum(r.kept for r in got) == 1
 
 
-def test_more_hyperplanes_take_more_deals():
-    for bits in range(20):
-        apart = 1 - (1 - np.arccos(0.95) / np.pi) ** bits
-        assert apart ** search.deals_needed(bits, 0.95) <= 0.001
-
-
-def test_deals_go_on_until_the_audit_passes(spark, monkeypatch):
-    monkeypatch.setattr(search, "CELL", 40)
-    monkeypatch.setattr(search, "deals_needed", lambda bits, threshold: 1)
+def test_rounds_go_on_until_the_audit_passes(spark, monkeypatch):
+    monkeypatch.setattr(search, "ROOM", 200)
+    monkeypatch.setattr(search, "SEEDS", 1)
     rng = np.random.default_rng(4)
     ones = rng.normal(size=(300, 32))
     ones /= np.linalg.norm(ones, axis=1)[:, None]
@@ -81,6 +88,20 @@ def test_deals_go_on_until_the_audit_passes(spark, monkeypatch):
     assert near_vectors(table).where("n_links = 1").count() >= 0.99 * len(rows)
 
 
+def test_full_lists_reach_beyond_their_own_group(spark, monkeypatch):
+    monkeypatch.setattr(search, "ROOM", 200)
+    monkeypatch.setattr(search, "SEEDS", 1)
+    rng = np.random.default_rng(5)
+    one = rng.normal(size=16)
+    one /= np.linalg.norm(one)
+    # Two dense groups, each member with far more near neighbours than places, and strangers around them.
+    rows = [v + rng.normal(size=16) * 0.001 for v in (one, _at_cosine(rng, one, 0.955)) for _ in range(100)]
+    rows += list(rng.normal(size=(200, 16)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = sorted(near_vectors(table).collect())
+    assert [(r.n_links, r.component_id) for r in got] == _expected(rows)
+
+
 def test_search_finds_nearly_all_neighbours(vectors):
     near = _cosines(vectors)
     np.fill_diagonal(near, -2)
