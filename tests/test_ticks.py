@@ -4,6 +4,7 @@ All tick lines here are made up for the tests.
 """
 
 import io
+import re
 import zipfile
 
 import pytest
@@ -244,3 +245,13 @@ def test_bars_do_not_depend_on_the_session_time_zone(spark):
     assert results[0] == results[1] == results[2]
     assert len(results[0]) == 62
     assert results[0][31] == ("2025-03-09 02:30:00", 11.0, 9.0, 2)
+
+
+def test_reading_ticks_makes_methods_small_enough_to_be_compiled(spark, sf0001):
+    # The JVM only interprets methods of 8000 bytes or more, many times slower.
+    from tickloom import jobs
+
+    for job in (jobs.clean_ticks, jobs.validate_ticks):
+        text = job(spark, sf0001)._jdf.queryExecution().debug().codegenToSeq().toString()
+        sizes = [int(n) for n in re.findall(r"ByteCodeStats\((\d+)", text)]
+        assert sizes and max(sizes) < 8000

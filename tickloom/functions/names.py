@@ -29,4 +29,4 @@ def run_date_from_name(name: str | Column, prefix: str = "Daily_", suffix: str =
     """The run date encoded as yyyy_MM_dd in a file name or path ending in prefix + date + suffix."""
     name = F.col(name) if isinstance(name, str) else name
     text = F.regexp_extract(name, rf"{prefix}([0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}}){suffix}$", 1)
-    return F.to_date(F.nullif(text, F.lit("")), "yyyy_MM_dd")
+    return F.replace(F.nullif(text, F.lit("")), F.lit("_"), F.lit("-")).cast("date")

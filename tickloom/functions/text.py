@@ -53,17 +53,6 @@ def present_or_null(c: str | Column) -> Column:
     return F.when(~c.isin("", *MISSING_TOKENS), c)
 
 
-def all_digits(c: str | Column, n: int) -> Column:
-    """True when the text is exactly n ASCII digits (NULL when the text is NULL)."""
-    c = _col(c)
-    return (F.length(c) == F.lit(n)) & (F.translate(c, "0123456789", "") == F.lit(""))
-
-
-def only_holds(c: str | Column, characters: str) -> Column:
-    """True when every character of the text is one of the given ones (NULL when the text is NULL)."""
-    return F.translate(_col(c), characters, "") == F.lit("")
-
-
 def strip_white_space(c: str | Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, U+3000, separators, ...).
 

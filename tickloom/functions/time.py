@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.text import all_digits, present_or_null
+from tickloom.functions.text import present_or_null
 
 _UNIT_SECONDS = {
     "second": 1,
@@ -64,15 +64,15 @@ def parse_event_time(
     so time 256100 or date 20250230 is invalid). Callers decide whether an
     invalid pair fails the job. Independent of the session time zone.
     """
-    d = present_or_null(txn_date)
-    t = present_or_null(txn_time)
     if (date_format, time_format) != (DEFAULT_DATE_FORMAT, DEFAULT_TIME_FORMAT):
         # Read the text as a UTC instant and take its UTC wall clock: no
         # daylight-saving gap or overlap can shift it, whatever the session's zone.
-        text = F.concat(d, F.lit(" "), t, F.lit(" +0000"))
+        text = F.concat(present_or_null(txn_date), F.lit(" "), present_or_null(txn_time), F.lit(" +0000"))
         instant = F.try_to_timestamp(text, F.lit(f"{date_format} {time_format} xx"))
         return _utc_wall_clock(instant)
-    shaped = all_digits(d, 8) & all_digits(t, 6) & (F.substring(t, 5, 2) < F.lit("60"))
+    d = F.col(txn_date) if isinstance(txn_date, str) else txn_date
+    t = F.col(txn_time) if isinstance(txn_time, str) else txn_time
+    shaped = d.rlike(r"^[0-9]{8}\z") & t.rlike(r"^[0-9]{4}[0-5][0-9]\z")
 
     def part(s: Column, pos: int, n: int) -> Column:
         return F.substring(s, pos, n).cast("int")

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tickloom.config import RUN_COL
 from tickloom.functions.names import member_name, run_date_from_name
 from tickloom.functions.text import MISSING_TOKENS, WHITE_SPACE, is_present, present_or_null, strip_white_space
-from tickloom.functions.text import only_holds
 from tickloom.functions.time import DEFAULT_DATE_FORMAT, DEFAULT_TIME_FORMAT, parse_event_time
 from tickloom.operators.ordering import numbered_within
 
@@ -37,6 +36,17 @@ def _run_date(lines: DataFrame) -> Column:
     return run_date_from_name("source_file")
 
 
+def _price() -> Column:
+    # Only digits, signs, points and blanks: a cast alone also takes "5F", "inf" or "0x1p3".
+    return F.when(F.col("price").rlike(r"^[0-9+\-. ]+\z"), F.col("price")).try_cast("double")
+
+
+def _volume() -> Column:
+    # Spark's strict cast takes an optional sign and digits, with surrounding
+    # blanks, and rejects decimals such as 1.0.
+    return F.when(F.col("volume").rlike(r"^[0-9+\- ]+\z"), F.col("volume")).try_cast("bigint")
+
+
 def parse_tick_lines(
     lines: DataFrame,
     carry: Sequence[str] = (),
@@ -51,33 +61,31 @@ def parse_tick_lines(
     ``missing_code``, and the columns named in carry, unchanged. Dates and
     times are read in date_format and time_format (default yyyyMMdd, HHmmss).
     """
-    price_text = present_or_null("price")
-    # Only digits, signs, points and blanks: a cast alone also takes "5F", "inf" or "0x1p3".
-    price_num = F.when(only_holds(price_text, "0123456789+-. "), price_text).try_cast("double")
-    volume_text = present_or_null("volume")
-    # Spark's strict cast takes an optional sign and digits, with surrounding
-    # blanks, and rejects decimals such as 1.0.
-    volume_num = F.when(only_holds(volume_text, "0123456789+- "), volume_text).try_cast("bigint")
-    cid = strip_white_space(present_or_null("commodity_id"))
-    exp = strip_white_space(present_or_null("expired_date"))
     has_time = is_present("txn_date") & is_present("txn_time")
-    txn_dt = parse_event_time("txn_date", "txn_time", date_format, time_format)
-    return lines.select(
-        "source_file",
-        "line_no",
-        _run_date(lines).alias(RUN_COL),
-        txn_dt.alias("txn_dt"),
-        cid.alias("commodity_id"),
-        exp.alias("expired_date"),
-        price_num.alias("price"),
-        volume_num.alias("volume"),
-        volume_num.isNull().alias("bad_volume"),
-        (price_text.isNotNull() & price_num.isNull()).alias("bad_price"),
-        (has_time & txn_dt.isNull()).alias("bad_time"),
-        (~has_time).alias("missing_time"),
-        (F.coalesce(cid, F.lit("")).eqNullSafe("") | F.coalesce(exp, F.lit("")).eqNullSafe("")).alias(
-            "missing_code"
-        ),
+    values = {
+        "source_file": F.col("source_file"),
+        "line_no": F.col("line_no"),
+        RUN_COL: _run_date(lines),
+        "txn_dt": parse_event_time("txn_date", "txn_time", date_format, time_format),
+        "commodity_id": strip_white_space(present_or_null("commodity_id")),
+        "expired_date": strip_white_space(present_or_null("expired_date")),
+        "price": _price(),
+        "volume": _volume(),
+        "_has_time": has_time,
+        "_has_price": is_present("price"),
+    }
+    # Each line becomes one struct, so every field is read once. A filter on plain projected
+    # columns would be pushed below them and read the fields again, in a method too large to be compiled.
+    line = F.struct(*[v.alias(name) for name, v in values.items()])
+    read = lines.select(F.inline(F.array(line)), *carry)
+    missing_code = F.coalesce("commodity_id", F.lit("")).eqNullSafe("") | F.coalesce("expired_date", F.lit("")).eqNullSafe("")
+    return read.select(
+        *[name for name in values if not name.startswith("_")],
+        F.col("volume").isNull().alias("bad_volume"),
+        (F.col("_has_price") & F.col("price").isNull()).alias("bad_price"),
+        (F.col("_has_time") & F.col("txn_dt").isNull()).alias("bad_time"),
+        (~F.col("_has_time")).alias("missing_time"),
+        missing_code.alias("missing_code"),
         *carry,
     )
 
@@ -160,8 +168,9 @@ def cast_measures(lines: DataFrame) -> DataFrame:
     Strict: fails the job on a present price that is not a number or a volume that
     is missing or not an integer.
     """
-    p = parse_tick_lines(lines)
-    checked = _fail_where(p, F.col("bad_volume") | F.col("bad_price"), "bad price or volume")
+    p = lines.select("source_file", "line_no", _price().alias("price"), _volume().alias("volume"), is_present("price").alias("_priced"))
+    bad = F.col("volume").isNull() | (F.col("_priced") & F.col("price").isNull())
+    checked = _fail_where(p, bad, "bad price or volume")
     return checked.select("source_file", "line_no", "price", "volume")
 
 
