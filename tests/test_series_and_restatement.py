@@ -103,6 +103,21 @@ def test_spreads_meet_the_last_prices_of_their_legs(spark):
     assert rows(got) == rows([(3, 101.0, 110.0, -0.5, at), (3, 101.0, 110.0, -0.5, at), (5, 101.0, None, None, at)])
 
 
+# More lines than a 32-bit number counts.
+FAR = 2**31 + 10**11
+
+
+def test_spreads_find_legs_on_lines_of_any_number(spark):
+    # Made-up trades: the legs' last prices stand in the hour of the spread and in the one before.
+    ticks = [
+        _tick(3, FAR + 1, "03 09:00:05", "202503", 10.0), _tick(3, FAR + 2, "03 09:00:05", "202503", 11.0),
+        _tick(4, 5, "03 08:59:59", "202504", 14.0), _tick(3, FAR + 3, "03 08:59:59", "202504", 99.0),
+        _tick(3, FAR + 4, "03 09:00:05", "202503/202504", 3.5),
+    ]
+    got = ops.spread_leg_check(spark.createDataFrame(ticks, TICK)).select("near_last", "far_last", "deviation").collect()
+    assert [tuple(r) for r in got] == [(11.0, 14.0, 0.5)]
+
+
 def test_sessions_take_their_minutes(spark):
     nan = float("nan")
     series = [

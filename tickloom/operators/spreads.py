@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.config import RUN_COL
 from tickloom.operators.bars import _order_key
 from tickloom.functions.time import bar_start
-from tickloom.operators.ordering import line_across_runs
+from tickloom.operators.ordering import time_then_run
 from tickloom.operators.ticks import CLEAN_TICKS_SQL
 
 _TICK = ("source_file", "line_no", "commodity_id", "expired_date", "txn_dt", "price")
@@ -28,24 +29,29 @@ def spread_leg_check(ticks: DataFrame, decimals: int = 6) -> DataFrame:
     (far_last - near_last). Repeated lines give a row each.
     """
     priced = ticks.where(F.col("price").isNotNull())
-    ordered = priced.withColumn("across", line_across_runs()).withColumn("hour", bar_start("txn_dt", "1 hour"))
+    ordered = priced.withColumn("hour", bar_start("txn_dt", "1 hour"))
+    order = ["txn_dt", RUN_COL, "line_no"]
     place = ["commodity_id", "code", "hour"]
     legs = ordered.where(~F.contains("expired_date", F.lit("/"))).select(
-        "commodity_id", F.col("expired_date").alias("code"), "hour", "txn_dt", "across", "price"
+        "commodity_id", F.col("expired_date").alias("code"), "hour", *order, "price"
     )
     codes = F.split("expired_date", "/")
     sides = F.posexplode(F.array(codes[0], codes[1])).alias("side", "code")
     spreads = ordered.where(F.col("expired_date").rlike(r"^[^/]+/[^/]+\z"))
-    asked = spreads.select("commodity_id", "hour", "txn_dt", "across", F.struct(*_TICK).alias("tick"), sides)
+    asked = spreads.select("commodity_id", "hour", *order, F.struct(*_TICK).alias("tick"), sides)
     both = legs.unionByName(asked, allowMissingColumns=True)
 
     # The last price inside the hour, else the last of an earlier hour.
     last = F.when(F.col("price").isNotNull(), F.struct("price", "txn_dt"))
-    so_far = Window.partitionBy(*place).orderBy("txn_dt", "across").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = both.withColumn("within", F.last(last, ignorenulls=True).over(so_far)).where(F.col("tick").isNotNull())
-    hours = both.withColumn("line_no", F.col("across")).groupBy(*place).agg(
-        F.max_by("price", _order_key(False)).alias("price"),
-        F.max(F.when(F.col("price").isNotNull(), F.col("txn_dt"))).alias("txn_dt"),
+    # An hour's last price: that of each run first, then the last of these.
+    priced_dt = F.when(F.col("price").isNotNull(), F.col("txn_dt"))
+    of_runs = both.groupBy(*place, RUN_COL).agg(
+        F.max_by("price", _order_key(False)).alias("price"), F.max(priced_dt).alias("txn_dt")
+    )
+    hours = of_runs.groupBy(*place).agg(
+        F.max_by("price", time_then_run("txn_dt")).alias("price"), F.max("txn_dt").alias("txn_dt")
     )
     earlier = Window.partitionBy("commodity_id", "code").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = hours.select(*place, F.last(last, ignorenulls=True).over(earlier).alias("carried"))
