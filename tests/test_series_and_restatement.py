@@ -107,6 +107,17 @@ def test_spreads_meet_the_last_prices_of_their_legs(spark):
 FAR = 2**31 + 10**11
 
 
+def test_a_trading_day_orders_lines_of_any_number(spark):
+    # Made-up trades of one minute from two files; the later file's lines have smaller numbers.
+    ticks = [
+        _tick(3, FAR + 2, "03 09:00:05", "202503", 2.0), _tick(3, FAR + 1, "03 09:00:05", "202503", 1.0),
+        _tick(4, 7, "03 09:00:05", "202503", 3.0), _tick(4, 8, "03 09:00:05", "202503", 4.0), _tick(4, 9, "03 09:00:01", "202503", None),
+    ]
+    ticks = spark.createDataFrame(ticks, TICK)
+    got = ops.trading_day_series(ticks, ticks).select("open_price", "high_price", "low_price", "close_price", "volume").collect()
+    assert [tuple(r) for r in got] == [(1.0, 4.0, 1.0, 4.0, 5)]
+
+
 def test_spreads_find_legs_on_lines_of_any_number(spark):
     # Made-up trades: the legs' last prices stand in the hour of the spread and in the one before.
     ticks = [
